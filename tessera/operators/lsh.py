@@ -1,0 +1,79 @@
+"""Approximate cosine neighbours by random-hyperplane hashing (SimHash) on sparse postings.
+
+Each item (document or query) gets ``bands * rows`` signature bits: bit h is the sign of
+the item's projection on a pseudo-random +-1 hyperplane derived from a hash of
+(position, h, seed), so no hyperplane matrix is ever materialised. Items agreeing on all
+bits of a band share a bucket; only (query, document) pairs sharing a bucket are scored
+exactly. Only queries are paired with documents, never documents with each other.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tessera.operators.ranking import top_k_per_group
+
+
+def _signatures(postings: DataFrame, bands: int, rows: int, seed: int) -> DataFrame:
+    """``(item, band, bucket)`` per item and band from postings ``(item, pos, value)``."""
+    bits = bands * rows
+    grouped = postings.groupBy("item").agg(F.collect_list(F.struct("pos", "value")).alias("p"))
+    proj = F.transform(
+        F.sequence(F.lit(0), F.lit(bits - 1)),
+        lambda h: F.aggregate(
+            F.col("p"),
+            F.lit(0.0),
+            lambda acc, x: acc
+            + x["value"] * F.when(F.pmod(F.xxhash64(x["pos"], h, F.lit(seed)), F.lit(2)) == 0, 1.0).otherwise(-1.0),
+        ),
+    )
+    signs = F.transform(proj, lambda v: F.when(v >= 0, F.lit("1")).otherwise(F.lit("0")))
+    with_bits = grouped.select("item", signs.alias("bits"))
+    band_keys = F.transform(
+        F.sequence(F.lit(0), F.lit(bands - 1)),
+        lambda b: F.struct(b.alias("band"), F.array_join(F.slice(F.col("bits"), b * rows + 1, rows), "").alias("bucket")),
+    )
+    return with_bits.select("item", F.explode(band_keys).alias("k")).select("item", "k.band", "k.bucket")
+
+
+def approximate_cosine_top_k(
+    docs: DataFrame, queries: DataFrame, k: int = 10, seed: int = 7, bands: int = 16, rows: int = 4
+) -> DataFrame:
+    """Approximate top ``k`` documents per query by cosine similarity.
+
+    ``docs``: postings ``(item, doc_id, pos, value)`` keyed by a unique document key;
+    ``queries``: postings ``(item, pos, value)`` keyed by query id. Returns
+    ``(query_id, rank, doc_id, score)`` with exact cosines of the candidates found.
+    """
+    doc_sig = _signatures(docs.select("item", "pos", "value"), bands, rows, seed)
+    q_sig = _signatures(queries, bands, rows, seed)
+    pairs = (
+        q_sig.withColumnRenamed("item", "query_id")
+        .join(doc_sig.withColumnRenamed("item", "doc_key"), ["band", "bucket"])
+        .select("query_id", "doc_key")
+        .distinct()
+    )
+    dnorm = docs.groupBy("item", "doc_id").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("dn"))
+    qnorm = queries.groupBy("item").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("qn"))
+    qpost = queries.select(F.col("item").alias("query_id"), "pos", F.col("value").alias("qv"))
+    dots = (
+        pairs.join(docs.select(F.col("item").alias("doc_key"), "pos", "value"), "doc_key")
+        .join(qpost, ["query_id", "pos"])
+        .groupBy("query_id", "doc_key")
+        .agg(F.sum(F.col("value") * F.col("qv")).alias("dot"))
+    )
+    scored = (
+        pairs.join(dots, ["query_id", "doc_key"], "left")
+        .join(dnorm.withColumnRenamed("item", "doc_key"), "doc_key")
+        .join(qnorm.withColumnRenamed("item", "query_id"), "query_id")
+        .select(
+            "query_id",
+            "doc_key",
+            "doc_id",
+            F.try_divide(F.coalesce(F.col("dot"), F.lit(0.0)), F.col("qn") * F.col("dn")).alias("score"),
+        )
+    )
+    order = [F.round("score", 9).desc_nulls_last(), F.col("doc_id").asc(), F.col("doc_key").asc()]
+    ranked = top_k_per_group(scored, ["query_id"], k, order)
+    return ranked.select("query_id", F.col("rank").cast("int"), "doc_id", "score")
