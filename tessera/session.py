@@ -54,10 +54,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame into the shared checkpoint folder and drop its lineage.
 
-    Reliable checkpoints survive executor loss, unlike local checkpoints.
+    Reliable checkpoints survive executor loss, unlike local checkpoints. The rows are
+    cached while the checkpoint is written so the plan runs once, not twice.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def bounded_rows(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
