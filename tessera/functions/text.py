@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 VOCABULARY_STRIP = ".,<>()-[]:;?!"
 # ASCII punctuation, stripped from both ends of counted newsgroup words.
 ASCII_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-# Whitespace as Python's str.split() sees it: Unicode white space plus the ASCII separators.
-WHITESPACE_RUN = r"(?U)[\s\x1c-\x1f]+"
+# Whitespace as Python's str.split() sees it: ASCII controls \t \n \v \f \r, the
+# separators \x1c-\x1f, next-line \x85 and every Unicode space separator.
+WHITESPACE_RUN = r"[\t\n\x0b\f\r\x1c-\x1f\x85\p{Z}]+"
 
 
 def _col(c) -> Column:
