@@ -194,6 +194,8 @@ SELECT (SELECT count(*) FROM trips) AS rows_read,
        (SELECT count(*) FROM ({CLEAN_BOUNDED_SQL})) AS rows_bounded
 """
 
+VEHICLE_COUNTS_SQL = f"SELECT medallion, count(*) AS trips FROM ({CLEAN_TRIPS_SQL}) GROUP BY medallion"
+
 TOP_VEHICLES_SQL = f"""
 SELECT medallion, trips, CAST(row_number() OVER (ORDER BY trips DESC, medallion) AS INTEGER) AS rank
 FROM (SELECT medallion, count(*) AS trips FROM ({CLEAN_TRIPS_SQL}) GROUP BY medallion)
