@@ -17,6 +17,7 @@ import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.feature import IDF, CountVectorizerModel, StopWordsRemover, Tokenizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +26,10 @@ from tessera.operators.aggregate import attach_one
 from tessera.operators.descent import fit_logistic_gd, logistic_gradient
 from tessera.operators.features import class_weights
 from tessera.operators.metrics import accuracy_f1, confusion_counts, precision_recall
+from tessera.operators.pca import fit_pca, project
 from tessera.operators.ranking import top_k
 from tessera.operators.text_features import build_vocabulary, term_counts, word_counts
-from tessera.session import table_path
+from tessera.session import cut_lineage, table_path
 from tessera.sources.tagged import parse_tagged_docs, read_line_table, tagged_line_audit, with_row_key
 
 log = logging.getLogger(__name__)
@@ -274,6 +276,63 @@ def court_text_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     return _text_classifier(spark, data_dir, "linear_svm")
 
 
+
+# ---- counts reduced by principal components --------------------------------------------
+
+PCA_COMPONENTS = 200
+
+
+def pca_features(spark: SparkSession, data_dir: str, k: int = PCA_COMPONENTS) -> DataFrame:
+    """Counts over the train vocabulary, projected on k principal components of the train
+    counts, then IDF-weighted with document frequencies counted over positive coordinates
+    of train documents. Returns ``(doc, doc_id, split, label, features)``.
+    """
+    docs = _pipeline_docs(spark, data_dir)
+    vocab = pipeline_vocabulary(docs)
+    size = int(vocab.count())
+    counts = term_counts(docs, ["row_key"], vocab, tokens="terms").select(
+        F.col("row_key").alias("doc"), "pos", F.col("count").cast("double").alias("x")
+    )
+    train_keys = docs.where(F.col("split") == "train").select(F.col("row_key").alias("doc"))
+    n_train = train_keys.count()
+    model = fit_pca(counts.join(train_keys, "doc", "left_semi"), size, min(k, size), n_rows=n_train)
+    keys = docs.select(F.col("row_key").alias("doc"), "doc_id", "split", F.col("label").cast("double").alias("label"))
+    projected = cut_lineage(project(counts, keys, model, "doc", "pca"))
+    idf = IDF(inputCol="pca", outputCol="features").fit(projected.where(F.col("split") == "train"))
+    return idf.transform(projected).drop("pca")
+
+
+def court_text_pca_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: 200 principal-component coordinates of its counts, IDF-weighted."""
+    feats = pca_features(spark, data_dir)
+    return feats.select("doc_id", "split", F.col("label").cast("int"), vector_to_array("features").alias("features"))
+
+
+def court_text_pca_classifiers(spark: SparkSession, data_dir: str, max_iter: int = 20) -> DataFrame:
+    """Class-weighted logistic regression and linear SVM on the PCA features, test metrics."""
+    feats = pca_features(spark, data_dir)
+    train = feats.where(F.col("split") == "train")
+    test = feats.where(F.col("split") == "test")
+    weights = class_weights(train, "label", "opposite")
+    train = train.withColumn("weight", F.when(F.col("label") == 1, weights[1]).otherwise(weights[0]))
+    models = {
+        "logistic": LogisticRegression(maxIter=max_iter, weightCol="weight").fit(train),
+        "linear_svm": LinearSVC(maxIter=max_iter, weightCol="weight").fit(train),
+    }
+    rows = []
+    for name, model in models.items():
+        pred = model.transform(test).select(
+            F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction")
+        )
+        m = precision_recall(confusion_counts(pred)).first()
+        rows.append((name, *[m[c] for c in ("n_test", "tp", "fp", "fn", "tn", "precision", "recall", "f1", "accuracy")]))
+    schema = (
+        "model string, n_test bigint, tp bigint, fp bigint, fn bigint, tn bigint, "
+        "precision double, recall double, f1 double, accuracy double"
+    )
+    return spark.createDataFrame(rows, schema)
+
+
 # DuckDB statements over a view named ``case_lines`` that state what the jobs above return.
 
 _CASES_SQL = """

@@ -96,3 +96,31 @@ def test_text_features_brute_force(spark, sf01):
     got_sorted = sorted(got.itertuples(index=False, name=None), key=key)
     for a, b in zip(got_sorted, exp_sorted):
         assert a[:5] == b[:5] and math.isclose(a[5], b[5], rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_pca_matches_numpy(spark):
+    from tessera.operators.pca import fit_pca
+
+    rng = np.random.default_rng(5)
+    # made-up sparse counts: 60 rows over 12 columns with two dominant directions
+    dense = rng.poisson(0.3, size=(60, 12)).astype(float)
+    dense[:, 0] += rng.normal(0, 5, 60).round().clip(0)
+    dense[:, 3] += rng.normal(0, 3, 60).round().clip(0)
+    rows = [(i, j, float(dense[i, j])) for i in range(60) for j in range(12) if dense[i, j] != 0]
+    post = spark.createDataFrame(rows, "doc long, pos int, x double")
+    model = fit_pca(post, 12, 3, n_rows=60, oversample=9, power_iterations=3)
+    cov = np.cov(dense, rowvar=False)
+    values, vectors = np.linalg.eigh(cov)
+    top = vectors[:, np.argsort(values)[::-1][:3]]
+    for j in range(3):
+        assert abs(abs(top[:, j] @ model.components[:, j]) - 1) < 1e-6
+
+
+def test_pca_classifiers_laws(spark, sf01):
+    out = K.court_text_pca_classifiers(spark, sf01).toPandas()
+    assert list(out.model) == ["logistic", "linear_svm"]
+    n = _n_test(spark, sf01)
+    assert ((out.tp + out.fp + out.fn + out.tn) == n).all() and (out.n_test == n).all()
+    feats = K.court_text_pca_features(spark, sf01).toPandas()
+    assert len(feats) == K.court_parse_labelled(spark, sf01).count()
+    assert feats.features.map(len).eq(200).all()
