@@ -63,6 +63,8 @@ def duck(sql: str, data_dir: str, tables) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)) or (hasattr(v, "ndim") and getattr(v, "ndim", 0) == 1):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").tz_localize(None) if v.tzinfo is not None else v
     if isinstance(v, float):
