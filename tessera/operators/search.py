@@ -87,10 +87,12 @@ def nearest_documents(
     shared_top = top_k_per_group(shared, ["query_id"], k, order).drop("rank")
 
     id_order = [F.col("doc_id").asc(), F.col("row_key").asc()]
-    with_words = dnorm.select("row_key", "doc_id").orderBy(*id_order).limit(k).collect()
-    without_words = (
-        all_docs.join(dnorm.select("row_key"), "row_key", "left_anti").orderBy(*id_order).limit(k).collect()
+    flagged = all_docs.join(dnorm.select("row_key", F.lit(True).alias("has_words")), "row_key", "left").withColumn(
+        "has_words", F.coalesce(F.col("has_words"), F.lit(False))
     )
+    lowest = top_k_per_group(flagged, ["has_words"], k, id_order).collect()
+    with_words = sorted((r for r in lowest if r["has_words"]), key=lambda r: r["rank"])
+    without_words = sorted((r for r in lowest if not r["has_words"]), key=lambda r: r["rank"])
     fill = F.concat(
         _literal_candidates(with_words, ["row_key", "doc_id"], F.lit(0.0)),
         _literal_candidates(without_words, ["row_key", "doc_id"], F.lit(None).cast("double")),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import letter_tokens
@@ -27,13 +27,12 @@ from tessera.operators.text_features import (
     densify,
     document_frequency,
     sorted_positions,
-    term_counts,
     term_frequency,
     tf_idf,
     unsmoothed_idf,
     word_counts,
 )
-from tessera.session import table_path
+from tessera.session import cut_lineage, table_path
 from tessera.sources.links import clean_links, read_link_table
 from tessera.sources.sinks import write_text
 from tessera.sources.tagged import parse_tagged_docs, read_line_table, tagged_line_audit, with_row_key
@@ -65,9 +64,24 @@ def wiki_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_index(lines: DataFrame, docs: DataFrame, size: int = VOCABULARY_SIZE) -> WikiIndex:
-    """Vocabulary, postings, tf, unsmoothed idf (N = all lines) and tf-idf."""
-    vocab = build_vocabulary(word_counts(docs), size)
-    counts = term_counts(docs, ["row_key", "doc_id"], vocab)
+    """Vocabulary, postings, tf, unsmoothed idf (N = all lines) and tf-idf.
+
+    The corpus is tokenized once, into per-document word counts held while the index is
+    built; the vocabulary is summed from them and the postings are the rows whose word is
+    in the vocabulary. Both are checkpointed, so every later use (tf, df, norms, scoring)
+    reads materialised rows instead of re-tokenizing the text.
+    """
+    keys = ["row_key", "doc_id"]
+    doc_words = (
+        docs.select(*keys, F.explode("tokens").alias("word")).groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("count"))
+    ).persist()
+    try:
+        totals = doc_words.groupBy("word").agg(F.sum("count").alias("count"))
+        vocab = cut_lineage(build_vocabulary(totals, size))
+        joined = doc_words.join(F.broadcast(vocab.select("word", "pos")), "word").select(*keys, "pos", "count")
+        counts = cut_lineage(joined.withColumn("doc_len", F.sum("count").over(Window.partitionBy(*keys))))
+    finally:
+        doc_words.unpersist()
     tf = term_frequency(counts)
     n_lines = lines.count()
     idf = unsmoothed_idf(document_frequency(counts), F.lit(n_lines)).join(
