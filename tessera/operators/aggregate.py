@@ -47,3 +47,20 @@ def ratio_totals(
         .agg(F.sum(numerator).alias(num_name), F.sum(denominator).alias(den_name))
         .withColumn(f"{num_name}_per_{den_name}", F.try_divide(F.col(num_name), F.col(den_name)))
     )
+
+
+def sum_vectors(df: DataFrame, vector: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Element-wise sum of array vectors, globally or per key: ``(*keys, pos, value)``.
+
+    Vectors are exploded with their positions and summed per (key, position), so the
+    work is a map-side combined aggregate rather than arrays merged in one task.
+    """
+    exploded = df.select(*keys, F.posexplode(vector).alias("pos", "value"))
+    return exploded.groupBy(*keys, "pos").agg(F.sum("value").alias("value"))
+
+
+def merge_count_maps(df: DataFrame, counts: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``map<key, count>`` columns key by key, globally or per group: one merged map per group."""
+    exploded = df.select(*keys, F.explode(counts).alias("k", "v"))
+    summed = exploded.groupBy(*keys, "k").agg(F.sum("v").alias("v"))
+    return summed.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias(counts))

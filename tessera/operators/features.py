@@ -158,3 +158,15 @@ def class_weights(df: DataFrame, label: str, scheme: str) -> dict:
 def weight_column(weights: dict, label: str = "label") -> Column:
     """A per-row weight taken from a {label: weight} mapping."""
     return F.when(F.col(label) == 1, F.lit(weights[1])).otherwise(F.lit(weights[0]))
+
+
+def design_matrix(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """``(label, x)`` with the features cast to double and a trailing 1 for the intercept."""
+    from tessera.functions.vectors import design_row
+
+    return df.select(F.col(label).cast("double").alias("label"), design_row(features).alias("x"))
+
+
+def name_labels(c: Column, positive_name: str = "denied", other_name: str = "approved", positive=1) -> Column:
+    """Readable class names: ``positive`` becomes one name, anything else the other."""
+    return F.when(c == F.lit(positive), F.lit(positive_name)).otherwise(F.lit(other_name))

@@ -199,3 +199,22 @@ def normalise_rows(table: DataFrame, keys: Sequence[str], value: str, out: str)
     """Divide ``value`` by its sum within ``keys``."""
     w = Window.partitionBy(*keys)
     return table.withColumn(out, F.col(value) / F.sum(value).over(w))
+
+
+def validate_mixture(log_pi: DataFrame, log_mu: DataFrame, vocab_size: int, low: float = 0.999, high: float = 1.001) -> DataFrame:
+    """Checks of a mixture model: one row per cluster with its word count and probability sum.
+
+    ``ok`` is true when the cluster has ``vocab_size`` words, its word probabilities sum to
+    within [low, high], and the cluster weights (``pi_sum`` on every row) do too.
+    """
+    pi_sum = log_pi.agg(F.sum(F.exp("log_pi")).alias("pi_sum"))
+    per_cluster = log_mu.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("words"), F.sum(F.exp("log_mu")).alias("mu_sum")
+    )
+    checked = per_cluster.withColumn("_one", F.lit(1)).join(F.broadcast(pi_sum.withColumn("_one", F.lit(1))), "_one").drop("_one")
+    ok = (
+        (F.col("words") == vocab_size)
+        & F.col("mu_sum").between(low, high)
+        & F.col("pi_sum").between(low, high)
+    )
+    return checked.withColumn("ok", ok)

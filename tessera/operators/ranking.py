@@ -111,3 +111,32 @@ def approx_quantiles(
     """Approximate quantiles within a rank error of ``rel_error`` * n (one pass, bounded memory)."""
     accuracy = max(1, math.ceil(1.0 / rel_error))
     return df.groupBy(*groups).agg(F.percentile_approx(value, list(quantiles), accuracy).alias("values"))
+
+
+def row_index(df: DataFrame, order: Sequence[str], index_col: str = "index", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Consecutive row numbers from 0 in ``order`` (ties broken by the later order columns).
+
+    Rows are numbered inside range buckets of the first order column, and each bucket is
+    offset by the sizes of the buckets before it, so no single task numbers every row.
+    ``order`` must identify rows uniquely for the numbering to be reproducible.
+    """
+    first = order[0]
+    with_all = df.withColumn("_all", F.lit(0))
+    if buckets <= 1:
+        bucketed = with_all.withColumn("_bucket", F.lit(0))
+    else:
+        fractions = [i / buckets for i in range(1, buckets)]
+        bounds = with_all.groupBy("_all").agg(F.percentile_approx(first, fractions, 10000).alias("_bounds"))
+        bucketed = with_all.join(F.broadcast(bounds), "_all").withColumn(
+            "_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(first)))
+        ).drop("_bounds")
+    sizes = bucketed.groupBy("_all", "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy("_all").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0))).drop("_size")
+    inner = Window.partitionBy("_bucket").orderBy(*order)
+    numbered = bucketed.withColumn("_inner", F.row_number().over(inner) - 1)
+    return (
+        numbered.join(F.broadcast(offsets), ["_all", "_bucket"])
+        .withColumn(index_col, (F.col("_offset") + F.col("_inner")).cast("long"))
+        .drop("_all", "_bucket", "_offset", "_inner")
+    )

@@ -163,3 +163,8 @@ def vote_pairs(pairs: DataFrame) -> DataFrame:
     votes = pairs.groupBy("query_id", "category").agg(F.count(F.lit(1)).alias("votes"))
     w = Window.partitionBy("query_id").orderBy(F.col("votes").desc(), F.col("category").asc())
     return votes.withColumn("rank", F.row_number().over(w).cast("int")).select("query_id", "category", "votes", "rank")
+
+
+def category_features(links: DataFrame, postings: DataFrame) -> DataFrame:
+    """One copy of each document's postings per linked category: ``(category, doc_id, pos, value)``."""
+    return links.join(postings, "doc_id")
