@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.ranking import exact_quantiles
+from tessera.operators.scalars import attach_one
 
 
 def count_by_key(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:
@@ -31,13 +32,6 @@ def group_size_stats(sizes: DataFrame, size: str, prefix: str, count_name: str)
     return attach_one(stats, median)
 
 
-def attach_one(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Join two one-row frames side by side on a constant key."""
-    l2 = left.withColumn("_one", F.lit(1))
-    r2 = right.withColumn("_one", F.lit(1))
-    return l2.join(F.broadcast(r2), "_one", "left").drop("_one")
-
-
 def ratio_totals(
     df: DataFrame, key: str, numerator: str, denominator: str, num_name: str, den_name: str
 ) -> DataFrame:

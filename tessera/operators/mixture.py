@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.random import keyed_uniform
+from tessera.operators.scalars import attach_one
 from tessera.session import cut_lineage
 
 # Smallest probability kept before taking logs: Dirichlet draws with small priors underflow.
@@ -211,7 +212,7 @@ def validate_mixture(log_pi: DataFrame, log_mu: DataFrame, vocab_size: int, low:
     per_cluster = log_mu.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("words"), F.sum(F.exp("log_mu")).alias("mu_sum")
     )
-    checked = per_cluster.withColumn("_one", F.lit(1)).join(F.broadcast(pi_sum.withColumn("_one", F.lit(1))), "_one").drop("_one")
+    checked = attach_one(per_cluster, pi_sum)
     ok = (
         (F.col("words") == vocab_size)
         & F.col("mu_sum").between(low, high)

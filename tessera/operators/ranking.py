@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.scalars import attach_one
+
 # Buckets used to split a sorted table so running counts never need one task for all rows.
 DEFAULT_BUCKETS = 64
 
@@ -47,7 +49,10 @@ def _bucketed(freq: DataFrame, groups: Sequence[str], value: str, buckets: int)
         return freq.withColumn("_bucket", F.lit(0))
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = freq.groupBy(*groups).agg(F.percentile_approx(value, fractions, 10000).alias("_bounds"))
-    joined = freq.join(F.broadcast(bounds), list(groups))
+    if list(groups) == ["_all"]:
+        joined = attach_one(freq, bounds.drop("_all"))
+    else:
+        joined = freq.join(F.broadcast(bounds), list(groups))
     return joined.withColumn("_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(value)))).drop(
         "_bounds"
     )
@@ -96,7 +101,7 @@ def exact_quantiles(
     freq = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
     cum = running_counts(freq, keys, value, "_n", buckets)
     totals = freq.groupBy(*keys).agg(F.sum("_n").alias("_total"))
-    cum = cum.join(F.broadcast(totals) if not groups else totals, keys)
+    cum = cum.join(totals, keys) if groups else attach_one(cum, totals.drop("_all"))
     aggs = [
         F.min(F.when(F.col("cumulative") >= F.lit(q) * F.col("_total"), F.col(value))).alias(n)
         for q, n in zip(quantiles, names)
@@ -126,8 +131,8 @@ def row_index(df: DataFrame, order: Sequence[str], index_col: str = "index", buc
         bucketed = with_all.withColumn("_bucket", F.lit(0))
     else:
         fractions = [i / buckets for i in range(1, buckets)]
-        bounds = with_all.groupBy("_all").agg(F.percentile_approx(first, fractions, 10000).alias("_bounds"))
-        bucketed = with_all.join(F.broadcast(bounds), "_all").withColumn(
+        bounds = df.agg(F.percentile_approx(first, fractions, 10000).alias("_bounds"))
+        bucketed = attach_one(with_all, bounds).withColumn(
             "_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(first)))
         ).drop("_bounds")
     sizes = bucketed.groupBy("_all", "_bucket").agg(F.count(F.lit(1)).alias("_size"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import letter_tokens
-from tessera.operators.aggregate import attach_one
+from tessera.operators.scalars import attach_one
 from tessera.operators.descent import fit_logistic_gd, logistic_gradient
 from tessera.operators.features import class_weights
 from tessera.operators.metrics import accuracy_f1, confusion_counts, precision_recall

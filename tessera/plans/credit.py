@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.aggregate import attach_one
+from tessera.operators.scalars import attach_one
 from tessera.operators.classifiers import (
     assemble,
     fit_boosted_trees,

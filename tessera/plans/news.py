@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import trimmed_tokens, wordlike_tokens
-from tessera.operators.aggregate import attach_one
+from tessera.operators.scalars import attach_one
 from tessera.operators.mixture import (
     cluster_sizes,
     cluster_word_counts,
