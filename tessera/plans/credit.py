@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import BucketedRandomProjectionLSH
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,10 +39,9 @@ from tessera.operators.features import (
     sentinel_to_null,
     typed_numeric,
 )
-from tessera.operators.knn import knn_candidates, knn_vote
+from tessera.operators.knn import approximate_knn_candidates, knn_candidates, knn_vote
 from tessera.operators.metrics import classification_rates, confusion_counts, precision_recall
 from tessera.operators.profile import correlation_matrix, describe_numeric, kernel_density, missing_profile, range_histograms
-from tessera.operators.ranking import top_k_per_group
 from tessera.operators.sampling import random_split, stratified_split
 from tessera.session import cut_lineage, table_path
 from tessera.sources.credit import APPLICATION_FIELDS, CODE_COLUMNS, NUMERIC_COLUMNS, read_submission_table
@@ -496,23 +494,14 @@ def credit_frequency_models(spark: SparkSession, data_dir: str, seed: int = 2) -
 def credit_knn_approx(spark: SparkSession, data_dir: str, k: int = 11, seed: int = 42) -> DataFrame:
     """Approximate k-nearest-neighbour approval prediction for holdout applications.
 
-    Scaled train and test rows are hashed by random projections
-    (``BucketedRandomProjectionLSH``); only pairs sharing a bucket in some hash table are
-    compared, the closest ``k`` vote, and a test row with no candidate gets the train
-    majority label so every holdout application is predicted.
+    Standardized train and test rows are hashed into cells of banded random projections;
+    only pairs sharing a cell in some band are compared, the closest ``k`` vote, and a test
+    row with no candidate gets the train majority label so every holdout application is
+    predicted.
     """
     p = prepare(spark, data_dir)
-    lsh = BucketedRandomProjectionLSH(inputCol="scaled", outputCol="hashes", bucketLength=2.0, numHashTables=4, seed=seed)
-    model = lsh.fit(p.train)
-    pairs = model.approxSimilarityJoin(
-        p.test.select("app_id", "scaled"), p.train.select("app_id", "label", "scaled"), float("inf"), "distance"
-    ).select(
-        F.col("datasetA.app_id").alias("test_key"),
-        F.col("datasetB.app_id").alias("train_key"),
-        F.col("datasetB.label").cast("int").alias("train_label"),
-        "distance",
-    )
-    near = top_k_per_group(pairs, ["test_key"], k, [F.col("distance").asc(), F.col("train_key").asc()], "nn_rank")
+    zcols = [f"{c}_z" for c in p.feature_names]
+    near = approximate_knn_candidates(p.train, p.test, "app_id", zcols, k, seed=seed)
     votes = knn_vote(near, [k]).select(F.col("test_key").alias("app_id"), "prediction")
     majority = p.train.agg(F.when(F.avg("label") >= 0.5, 1).otherwise(0).alias("_m"))
     return (
@@ -523,7 +512,6 @@ def credit_knn_approx(spark: SparkSession, data_dir: str, k: int = 11, seed: int
     )
 
 
-
 # DuckDB statements over a view named ``credit_apps`` that state what the jobs above return.
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -129,3 +131,21 @@ def test_knn_approx_predicts_every_holdout_row(spark, sf01):
     assert len(out) == _test_count(spark, sf01)
     assert out.prediction.isin([0, 1]).all()
     assert (out.prediction == out.label).mean() > 0.5
+
+
+def test_approximate_knn_recall(spark):
+    from tessera.operators.knn import approximate_knn_candidates, knn_candidates
+
+    rng = np.random.default_rng(0)
+    # made-up clustered points in five dimensions
+    centres = rng.normal(0, 4, size=(6, 5))
+    pts = centres[rng.integers(0, 6, 600)] + rng.normal(0, 0.5, size=(600, 5))
+    cols = [f"f{i}" for i in range(5)]
+    rows = [(i, i % 2, *map(float, p)) for i, p in enumerate(pts)]
+    df = spark.createDataFrame(rows, "app_id long, label int, " + ", ".join(f"{c} double" for c in cols))
+    train, test = df.where("app_id >= 100"), df.where("app_id < 100")
+    exact = knn_candidates(train, test, "app_id", cols, 5).select("test_key", "train_key").collect()
+    approx = approximate_knn_candidates(train, test, "app_id", cols, 5).select("test_key", "train_key").collect()
+    found = {(r.test_key, r.train_key) for r in approx}
+    recall = sum((r.test_key, r.train_key) in found for r in exact) / len(exact)
+    assert recall >= 0.8
