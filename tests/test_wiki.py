@@ -84,3 +84,18 @@ def test_approximate_search_finds_exact_hits(spark, sf01):
     found = {(r.query_id, r.doc_id) for r in approx.itertuples()}
     recall = sum((e.query_id, e.doc_id) in found for e in exact) / max(1, len(exact))
     assert recall >= 0.5
+
+
+def test_search_answer_written_as_one_text_file(spark, sf01):
+    import os
+    import tempfile
+
+    out = os.path.join(tempfile.mkdtemp(prefix="search-out-"), "answer")
+    answer = W.wiki_category_search(spark, sf01, output_path=out)
+    parts = [f for f in os.listdir(out) if f.startswith("part-")]
+    assert len(parts) == 1
+    with open(os.path.join(out, parts[0])) as fh:
+        lines = fh.read().splitlines()
+    assert len(lines) == answer.count()
+    first = answer.orderBy("query_id", "rank").first()
+    assert lines[0] == f"{first.query_id},{first.category},{first.votes},{first.rank}"
