@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import parse_numeric
-from tessera.session import bounded_rows
+from tessera.session import BROADCAST_ROW_LIMIT
 
 
 def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
@@ -101,8 +101,8 @@ def apply_codebook(df: DataFrame, codebook: DataFrame, columns: Sequence[str], s
     be small, otherwise the joins shuffle.
     """
     book = codebook.select("column", "value", "code")
-    small = bounded_rows(book)
     sizes = {r["column"]: r["size"] for r in book.groupBy("column").agg(F.count(F.lit(1)).alias("size")).collect()}
+    small = sum(sizes.values()) <= BROADCAST_ROW_LIMIT
     out = df
     for c in columns:
         part = book.where(F.col("column") == c).select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_c_{c}"))

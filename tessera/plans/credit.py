@@ -262,7 +262,12 @@ def prepare(spark: SparkSession, data_dir: str, seed: int = 42) -> Prepared:
             "features", "scaled",
         )
 
-    return Prepared(cut_lineage(finish(train_enc)), cut_lineage(finish(test_enc)), list(FEATURES))
+    both = cut_lineage(
+        finish(train_enc).withColumn("_part", F.lit("train")).unionByName(finish(test_enc).withColumn("_part", F.lit("test")))
+    )
+    train = both.where(F.col("_part") == "train").drop("_part")
+    test = both.where(F.col("_part") == "test").drop("_part")
+    return Prepared(train, test, list(FEATURES))
 
 
 def _rates(pred: DataFrame) -> DataFrame:

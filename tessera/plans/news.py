@@ -22,7 +22,7 @@ from tessera.operators.mixture import (
 )
 from tessera.operators.ranking import top_k_per_group
 from tessera.operators.text_features import build_vocabulary, term_counts, word_counts
-from tessera.session import table_path
+from tessera.session import cut_lineage, table_path
 from tessera.sources.tagged import parse_header_body, read_line_table, with_row_key
 
 VOCABULARY_SIZE = 20_000
@@ -66,12 +66,17 @@ def news_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _group_model(spark: SparkSession, data_dir: str):
+    """Posts, vocabulary, clusters from the true groups, assignments and counted words.
+
+    The vocabulary, the cluster list and the counted words are checkpointed: each is read
+    several times by the model, and recomputing them would re-tokenize every post.
+    """
     docs = posts(spark, data_dir)
-    vocab = vocabulary(docs)
+    vocab = cut_lineage(vocabulary(docs))
     size = int(vocab.count())
-    clusters = group_clusters(docs)
+    clusters = cut_lineage(group_clusters(docs))
     assignments = docs.join(F.broadcast(clusters), "group").select(F.col("row_key").alias("doc"), "cluster")
-    counts = counted_words(docs, vocab)
+    counts = cut_lineage(counted_words(docs, vocab))
     return docs, vocab, size, clusters, assignments, counts
 
 
