@@ -219,3 +219,42 @@ def validate_mixture(log_pi: DataFrame, log_mu: DataFrame, vocab_size: int, low:
         & F.col("pi_sum").between(low, high)
     )
     return checked.withColumn("ok", ok)
+
+
+def smoothed_posteriors(
+    counts: DataFrame, docs: DataFrame, sizes: DataFrame, word_sums: DataFrame, vocab_size: int, beta: float = 0.1
+) -> DataFrame:
+    """Posteriors under pi_j proportional to size_j and mu_jw = (beta + n_jw) / (V beta + N_j).
+
+    With smoothing the document score splits into a per-cluster constant and a sum over
+    the words a document shares with the cluster:
+    ln pi_j + L_d (ln beta - ln(V beta + N_j)) + sum_w c_dw ln(1 + n_jw / beta),
+    so only the sparse counts ``word_sums`` ``(cluster, pos, n)`` are joined to the
+    documents' postings; no k x V table is built. ``sizes`` is ``(cluster, size)``.
+    """
+    totals = word_sums.groupBy("cluster").agg(F.sum("n").alias("_N"))
+    size_total = sizes.agg(F.sum("size").alias("_S"))
+    clusters = attach_one(sizes.join(totals, "cluster", "left"), size_total).select(
+        "cluster",
+        F.log(F.col("size") / F.col("_S")).alias("_log_pi"),
+        (F.lit(np.log(beta)) - F.log(F.lit(vocab_size * beta) + F.coalesce(F.col("_N"), F.lit(0)))).alias("_per_word"),
+    )
+    lengths = counts.groupBy("doc").agg(F.sum("count").alias("_L"))
+    cluster_list = [int(r["cluster"]) for r in clusters.select("cluster").collect()]
+    per_doc = docs.select("doc").join(lengths, "doc", "left").select(
+        "doc", F.coalesce(F.col("_L"), F.lit(0)).alias("_L"), F.explode(F.array(*[F.lit(c) for c in cluster_list])).alias("cluster")
+    )
+    scored_base = per_doc.join(F.broadcast(clusters), "cluster").withColumn(
+        "_s0", F.col("_log_pi") + F.col("_L") * F.col("_per_word")
+    )
+    shared = (
+        counts.join(word_sums.select("cluster", "pos", "n"), "pos")
+        .groupBy("doc", "cluster")
+        .agg(F.sum(F.col("count") * F.log1p(F.col("n") / F.lit(beta))).alias("_extra"))
+    )
+    scored = scored_base.join(shared, ["doc", "cluster"], "left").withColumn(
+        "s", F.col("_s0") + F.coalesce(F.col("_extra"), F.lit(0.0))
+    )
+    w = Window.partitionBy("doc")
+    shifted = scored.withColumn("e", F.exp(F.col("s") - F.max("s").over(w)))
+    return shifted.select("doc", "cluster", (F.col("e") / F.sum("e").over(w)).alias("prob"))

@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import trimmed_tokens, wordlike_tokens
-from tessera.operators.scalars import attach_one
 from tessera.operators.mixture import (
     cluster_sizes,
     cluster_word_counts,
     fit_document_mixture,
     group_clusters,
-    mixture_posteriors,
+    smoothed_posteriors,
 )
 from tessera.operators.ranking import top_k_per_group
 from tessera.operators.text_features import build_vocabulary, term_counts, word_counts
@@ -105,17 +104,17 @@ def news_top_group_words(spark: SparkSession, data_dir: str, k: int = 100) -> Da
 
 
 def news_group_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posterior cluster probabilities of every post under the group-based mixture."""
+    """Posterior cluster probabilities of every post under the group-based mixture.
+
+    Only the sparse per-group word counts are joined to the posts' postings; the smoothed
+    k x V word table is never materialised (see ``smoothed_posteriors``).
+    """
     docs, _, size, clusters, assignments, counts = _group_model(spark, data_dir)
     sizes = cluster_sizes(assignments, clusters, ALPHA)
-    total = sizes.agg(F.sum("size").alias("_t"))
-    log_pi = attach_one(sizes, total).select("cluster", F.log(F.col("size") / F.col("_t")).alias("log_pi"))
-    weights = cluster_word_counts(counts, assignments, clusters, size, BETA)
-    norm = weights.groupBy("cluster").agg(F.sum("weight").alias("_z"))
-    log_mu = weights.join(F.broadcast(norm), "cluster").select(
-        "cluster", "pos", F.log(F.col("weight") / F.col("_z")).alias("log_mu")
+    word_sums = counts.join(assignments, "doc").groupBy("cluster", "pos").agg(F.sum("count").alias("n"))
+    post = smoothed_posteriors(
+        counts.select("doc", "pos", "count"), docs.select(F.col("row_key").alias("doc")), sizes, word_sums, size, BETA
     )
-    post = mixture_posteriors(counts.select("doc", "pos", "count"), docs.select(F.col("row_key").alias("doc")), log_pi, log_mu)
     return post.join(docs.select(F.col("row_key").alias("doc"), "header"), "doc").select(
         "header", F.col("cluster").cast("int"), "prob"
     )
