@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from tessera.functions import vectors as V
 from tessera.operators.aggregate import merge_count_maps, sum_vectors
