@@ -78,20 +78,38 @@ class Imputer:
         return out
 
 
+def ordered_codes(rows: DataFrame, group: str, order: Sequence, partitions: int | None = None) -> DataFrame:
+    """Number rows 0.. within ``group`` by ``order`` without one task per group.
+
+    Rows are range-partitioned by (group, order); each range is numbered on its own and
+    shifted by the number of rows of the same group in earlier ranges. Range bounds come
+    from Spark's seeded sampling, so a recomputed range holds the same rows.
+    """
+    spark = rows.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(n, F.col(group), *order).withColumn("_range", F.spark_partition_id())
+    sizes = ranged.groupBy(group, "_range").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(earlier), F.lit(0))).drop("_size")
+    within = ranged.withColumn("_within", F.row_number().over(Window.partitionBy(group, "_range").orderBy(*order)) - 1)
+    return (
+        within.join(F.broadcast(offsets), [group, "_range"])
+        .withColumn("code", (F.col("_offset") + F.col("_within")).cast("int"))
+        .drop("_range", "_offset", "_within")
+    )
+
+
 def alphabetical_codebook(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column, value, code)``: each column's distinct present values coded 0.. in sorted order."""
     long = df.select(*columns).unpivot([], list(columns), "column", "value").where(F.col("value").isNotNull())
-    distinct = long.distinct()
-    w = Window.partitionBy("column").orderBy("value")
-    return distinct.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
+    return ordered_codes(long.distinct(), "column", [F.col("value").asc()])
 
 
 def frequency_codebook(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column, value, n, code)``: values coded 0.. by falling count, ties by value."""
     long = df.select(*columns).unpivot([], list(columns), "column", "value").where(F.col("value").isNotNull())
     counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("column").orderBy(F.col("n").desc(), F.col("value").asc())
-    return counts.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
+    return ordered_codes(counts, "column", [F.col("n").desc(), F.col("value").asc()])
 
 
 def apply_codebook(df: DataFrame, codebook: DataFrame, columns: Sequence[str], suffix: str = "") -> DataFrame:

@@ -92,3 +92,18 @@ def test_validate_mixture(spark):
     )
     ok = {r.cluster: r.ok for r in validate_mixture(log_pi, log_mu, 2).collect()}
     assert ok == {0: True, 1: False}
+
+
+def test_ordered_codes_across_ranges(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.operators.features import ordered_codes
+
+    # made-up values: two groups with many distinct values and repeated counts
+    rows = [("a", f"v{i:04d}", i % 7) for i in range(500)] + [("b", f"w{i:03d}", i % 3) for i in range(90)]
+    df = spark.createDataFrame(rows, "column string, value string, n long")
+    got = ordered_codes(df, "column", [F.col("n").desc(), F.col("value").asc()], partitions=6).collect()
+    codes = {(r.column, r.value): r.code for r in got}
+    for group in ("a", "b"):
+        ordered = sorted((r for r in rows if r[0] == group), key=lambda r: (-r[2], r[1]))
+        assert [codes[(group, r[1])] for r in ordered] == list(range(len(ordered)))
