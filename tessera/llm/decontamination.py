@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.staging import map_batches, stage_table
+from tessera.llm.staging import bit_filter, in_filter, map_batches, stage_table
 from tessera.llm.wordhash import LETTERED, Words, hash_words, mix, text_slices
 from tessera.session import read_table
 
@@ -23,9 +23,6 @@ MASKS = ("101011101", "101111001", "100101111")
 # A passage counts if this share of its words agrees over a stretch of this length.
 STRETCH = 13
 AGREE = 0.8
-# One bit for each value of the leading bits of a hash: 8 MB, whatever the size of the benchmark.
-FILTER_BITS = 26
-_BUCKET = 32768
 
 
 def _seed_hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -55,21 +52,6 @@ def _seeds(batches):
         yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(_owners(words, at))), pa.array(hashes.view(np.int64))], ["key", "seed"])
 
 
-def _leading(seed) -> F.Column:
-    return F.shiftrightunsigned(seed, 64 - FILTER_BITS)
-
-
-def _seed_filter(seeds: DataFrame) -> np.ndarray:
-    """Bitmap over the leading bits of all benchmark seeds; its size is fixed."""
-    bit = _leading("seed") + 1
-    rows = seeds.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
-    bitmap = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
-    for bucket, bits in rows:
-        start = (bucket - 1) * _BUCKET // 8
-        bitmap[start : start + len(bits)] = np.frombuffer(bytes(bits), np.uint8)
-    return bitmap
-
-
 def aligned_overlap(text: np.ndarray, item: np.ndarray, shift: int, stretch: int) -> tuple[int, int, int]:
     """Best stretch of an item laid over a text at a shift: words that agree, text start, length."""
     begin, end = max(0, -shift), min(len(item), len(text) - shift)
@@ -93,15 +75,13 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = benchmark.select(F.col("item_id").alias("key"), "text").where("text is not null")
     seeds = stage_table(map_batches(items, _seeds, "key long, seed long").distinct(), "benchmark-seeds")
-    bitmap = docs.sparkSession.sparkContext.broadcast(_seed_filter(seeds))
+    bitmap = docs.sparkSession.sparkContext.broadcast(bit_filter(seeds, "seed"))
 
     def look_up(batches):
-        bits = bitmap.value
         for batch in text_slices(batches, "text"):
             words = hash_words(batch.column("text"), LETTERED)
             at, hashes = _seed_hashes(words)
-            lead = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-            hit = np.flatnonzero(bits[lead >> 3] >> (lead & 7).astype(np.uint8) & 1)
+            hit = np.flatnonzero(in_filter(bitmap.value, hashes))
             owner = pa.array(_owners(words, at[hit]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(owner), batch.column("text_hash").take(owner), pa.array(hashes[hit].view(np.int64))],

@@ -50,6 +50,32 @@ def stage_table(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# One bit for each value of the leading bits of a hash: 8 MB, however many hashes there are.
+FILTER_BITS = 26
+_BUCKET_BITS = 32768
+
+
+def bit_filter(rows: DataFrame, column: str) -> np.ndarray:
+    """Bitmap of the leading bits of a column of 64-bit hashes.
+
+    Its size is fixed, so it can be broadcast. It lets through every hash of the column and some
+    others; a join decides. The more hashes, the more others pass.
+    """
+    bit = F.shiftrightunsigned(column, 64 - FILTER_BITS) + 1
+    buckets = rows.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    bitmap = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+    for bucket, bits in buckets.collect():
+        start = (bucket - 1) * _BUCKET_BITS // 8
+        bitmap[start : start + len(bits)] = np.frombuffer(bytes(bits), np.uint8)
+    return bitmap
+
+
+def in_filter(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes may be in the column that the bitmap was made from."""
+    lead = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    return (bitmap[lead >> 3] >> (lead & 7).astype(np.uint8) & 1).astype(bool)
+
+
 def pair_blocks(rows: DataFrame, key: str, member: str, size: int) -> DataFrame:
     """Deal the members of each key into blocks so that every pair of a key meets in one block.
 
