@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A number is an optional sign, digits with at most one decimal point, and an optional
-# exponent. Empty text, 'nan', 'inf' and thousands separators are not numbers.
-NUMERIC_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# exponent, up to the very end of the text. Empty text, 'nan', 'inf' and thousands separators are not numbers.
+NUMERIC_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import parse_numeric
-from tessera.session import BROADCAST_ROW_LIMIT
+from tessera.session import BROADCAST_ROW_LIMIT, cut_lineage
 
 
 def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
@@ -82,12 +82,12 @@ def ordered_codes(rows: DataFrame, group: str, order: Sequence, partitions: int
     """Number rows 0.. within ``group`` by ``order`` without one task per group.
 
     Rows are range-partitioned by (group, order); each range is numbered on its own and
-    shifted by the number of rows of the same group in earlier ranges. Range bounds come
-    from Spark's seeded sampling, so a recomputed range holds the same rows.
+    shifted by the number of rows of the same group in earlier ranges. The ranges are
+    checkpointed: range bounds are sampled, and both uses must see the same ones.
     """
     spark = rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(n, F.col(group), *order).withColumn("_range", F.spark_partition_id())
+    ranged = cut_lineage(rows.repartitionByRange(n, F.col(group), *order).withColumn("_range", F.spark_partition_id()))
     sizes = ranged.groupBy(group, "_range").agg(F.count(F.lit(1)).alias("_size"))
     earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(earlier), F.lit(0))).drop("_size")

@@ -10,6 +10,7 @@ instead of recomputing the whole preparation.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.functions import vector_to_array
@@ -43,7 +44,8 @@ from tessera.operators.knn import approximate_knn_candidates, knn_candidates, kn
 from tessera.operators.metrics import classification_rates, confusion_counts, precision_recall
 from tessera.operators.profile import correlation_matrix, describe_numeric, kernel_density, missing_profile, range_histograms
 from tessera.operators.sampling import random_split, stratified_split
-from tessera.session import cut_lineage, table_path
+from tessera.session import cut_lineage, scratch_path, table_path
+from tessera.sources.sinks import write_text
 from tessera.sources.credit import APPLICATION_FIELDS, CODE_COLUMNS, NUMERIC_COLUMNS, read_submission_table
 
 # Features in file order (every field but the class): ten codes and five numbers.
@@ -230,7 +232,7 @@ def credit_cluster_agreement(spark: SparkSession, data_dir: str, seed: int = 42)
     points = _kmeans_points(spark, data_dir)
     model, data = fit_kmeans(points, NUMERIC_COLUMNS, 2, seed)
     assigned = model.transform(data).select("app_id", "label", "cluster").where(F.col("label").isNotNull())
-    return classification_rates(confusion_counts(cluster_predictions(assigned)))
+    return classification_rates(confusion_counts(cluster_predictions(assigned)), round_accuracy=False)
 
 
 @dataclass
@@ -287,8 +289,7 @@ def _model_predictions(name: str, p: Prepared, spark: SparkSession, knn_k: int |
     if name == "decision_tree":
         return predictions(fit_decision_tree(train, "features"), test, "app_id")
     if name == "random_forest":
-        trees, depth = forest
-        return predictions(fit_random_forest(train, trees, depth, "features"), test, "app_id")
+        return predictions(forest, test, "app_id")
     if name == "rbf_svm":
         return _rbf_predictions(p)
     if name == "knn":
@@ -382,55 +383,47 @@ def credit_rbf_svm_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rates(_model_predictions("rbf_svm", prepare(spark, data_dir), spark))
 
 
-def _forest_grid(p: Prepared, trees=range(1, 11), depths=range(1, 6), seed: int = 42) -> DataFrame:
-    """Holdout accuracy of Gini forests over (trees, depth).
+# Forests that are fitted at the same time; each fit alone leaves most of a cluster idle.
+FITS_AT_ONCE = 4
 
-    For each depth one forest of max(trees) trees is fitted; the forest of t trees is its
-    first t trees (each tree draws its own bootstrap sample and feature subsets, so a
-    prefix is itself a seeded random forest). Predictions average the trees' class
-    probabilities, as MLlib forests do. One fit per depth instead of one per setting.
+
+@dataclass
+class ForestGrid:
+    """Holdout accuracy of every forest setting, and the most accurate forest itself."""
+
+    rows: list
+    best: tuple
+    model: object
+
+
+def _forest_grid(p: Prepared, trees=range(1, 11), depths=range(1, 6), seed: int = 42) -> ForestGrid:
+    """Fit and score one Gini forest for each setting, several at a time.
+
+    Of equally accurate settings the one with fewer trees, then less depth, is best.
     """
-    spark = p.train.sparkSession
-    max_trees = max(trees)
-    rows = []
-    for depth in depths:
-        model = fit_random_forest(p.train, max_trees, depth, "features", seed)
-        scored = p.test.select("app_id", "label", "features")
-        for i, tree in enumerate(model.trees):
-            tree = tree.copy()
-            tree.setPredictionCol(f"_pred{i}").setProbabilityCol(f"_prob{i}").setRawPredictionCol(f"_raw{i}")
-            scored = tree.transform(scored).withColumn(f"_p{i}", vector_to_array(F.col(f"_prob{i}"))[1]).drop(
-                f"_pred{i}", f"_prob{i}", f"_raw{i}"
-            )
-        aggs = []
-        for t in trees:
-            mean_p = sum((F.col(f"_p{i}") for i in range(t)), F.lit(0.0)) / float(t)
-            pred = F.when(mean_p > 0.5, 1.0).otherwise(0.0)
-            aggs.append(F.avg((pred == F.col("label")).cast("double")).alias(f"acc_{t}"))
-        accs = scored.agg(*aggs).first()
-        rows += [(int(t), int(depth), float(accs[f"acc_{t}"])) for t in trees]
-    grid = spark.createDataFrame(rows, "trees int, depth int, accuracy double")
-    grid = grid.withColumn("error", 1.0 - F.col("accuracy"))
-    best = sorted(rows, key=lambda r: (-r[2], r[0], r[1]))[0]
-    return grid.withColumn("chosen", (F.col("trees") == best[0]) & (F.col("depth") == best[1]))
 
+    def fit(setting):
+        model = fit_random_forest(p.train, *setting, "features", seed)
+        hit = (F.col("prediction") == F.col("label")).cast("double")
+        return setting, float(model.transform(p.test).agg(F.avg(hit)).first()[0] or 0.0), model
 
-def credit_random_forest_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holdout accuracy and error of forests with 1-10 trees and depth 1-5, and the chosen setting."""
-    return _forest_grid(prepare(spark, data_dir))
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        fitted = list(pool.map(fit, [(t, d) for d in depths for t in trees]))
+    best, _, model = min(fitted, key=lambda f: (-f[1], f[0]))
+    return ForestGrid([(*setting, accuracy) for setting, accuracy, _ in fitted], best, model)
 
 
-def _chosen_forest(p: Prepared):
-    row = _forest_grid(p).where("chosen").first()
-    return int(row["trees"]), int(row["depth"])
+def credit_random_forest_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout accuracy and error of forests with 1-10 trees and depth 1-5, and the chosen setting."""
+    grid = _forest_grid(prepare(spark, data_dir))
+    rows = [(t, d, a, 1.0 - a, (t, d) == grid.best) for t, d, a in grid.rows]
+    return spark.createDataFrame(rows, "trees int, depth int, accuracy double, error double, chosen boolean")
 
 
 def credit_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features of the chosen forest ranked by importance, names from the assembler order."""
     p = prepare(spark, data_dir)
-    trees, depth = _chosen_forest(p)
-    model = fit_random_forest(p.train, trees, depth, "features")
-    imp = model.featureImportances.toArray().tolist()
+    imp = _forest_grid(p).model.featureImportances.toArray().tolist()
     rows = list(zip(p.feature_names, [float(x) for x in imp]))
     ranked = sorted(rows, key=lambda r: (-r[1], r[0]))
     out = [(name, value, i + 1) for i, (name, value) in enumerate(ranked)]
@@ -452,37 +445,46 @@ MODEL_NAMES = [
 def credit_model_comparison(spark: SparkSession, data_dir: str, report=None) -> DataFrame:
     """Whole job: profile, prepare, fit eight classifiers and return one metrics row each.
 
-    ``report``, when given, receives the missing-value profile and the class balance.
+    The missing-value profile, the class balance and the scorecard are written as text next to
+    each other in a fresh folder under the checkpoint folder; ``report``, when given, receives
+    the first two as tables.
     """
-    if report is not None:
-        report(credit_missing_profile(spark, data_dir))
-        report(credit_class_distribution(spark, data_dir))
+    folder = scratch_path(spark, "model-comparison")
+    profiles = {"missing": credit_missing_profile(spark, data_dir), "classes": credit_class_distribution(spark, data_dir)}
+    for name, profile in profiles.items():
+        write_text(profile, f"{folder}/{name}")
+        if report is not None:
+            report(profile)
     p = prepare(spark, data_dir)
     k = _best_k(p)
-    forest = _chosen_forest(p)
+    forest = _forest_grid(p).model
     rows = []
     for name in MODEL_NAMES:
         rates = _rates(_model_predictions(name, p, spark, knn_k=k, forest=forest)).first()
         rows.append((name, *[rates[c] for c in ("tp", "fp", "tn", "fn", "accuracy", "tpr", "tnr")]))
     schema = "model string, tp bigint, fp bigint, tn bigint, fn bigint, accuracy double, tpr double, tnr double"
-    return spark.createDataFrame(rows, schema)
+    scorecard = spark.createDataFrame(rows, schema)
+    write_text(scorecard, f"{folder}/scorecard")
+    return scorecard
 
 
 def credit_frequency_models(spark: SparkSession, data_dir: str, seed: int = 2) -> DataFrame:
     """Complete applications, frequency codes, random 80/20 split; three models' precision, recall, F1.
 
-    The nine codes and four numbers are assembled into 13 features; rows whose number
-    fields are not numeric cannot be assembled and are left out of fitting and scoring.
+    The nine codes and four numbers are assembled into 13 features. A number field that holds
+    no number gets the mean of the train rows, so every complete application takes part.
     """
     complete = drop_missing(latest_applications(spark, data_dir))
     book = frequency_codebook(complete, FREQUENCY_COLUMNS)
     coded = apply_codebook(complete, book, FREQUENCY_COLUMNS, suffix="_code")
     numbers = [typed_numeric(F.col(c)).alias(f"{c}_num") for c in FREQUENCY_NUMBERS]
     codes = [f"{c}_code" for c in FREQUENCY_COLUMNS if c != "class"]
-    rows = coded.select("app_id", F.col("class_code").cast("double").alias("label"), *codes, *numbers).na.drop()
+    rows = coded.select("app_id", F.col("class_code").cast("double").alias("label"), *codes, *numbers)
     feats = codes + [f"{c}_num" for c in FREQUENCY_NUMBERS]
-    data = assemble(random_split(rows, "app_id", 0.2, seed), feats, "features")
-    data = cut_lineage(data)
+    parts = random_split(rows, "app_id", 0.2, seed)
+    means = parts.where(F.col("split") == "train").agg(*(F.avg(f"{c}_num").alias(f"{c}_num") for c in FREQUENCY_NUMBERS)).first()
+    filled = parts.fillna({c: mean or 0.0 for c, mean in means.asDict().items()})
+    data = cut_lineage(assemble(filled, feats, "features"))
     train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
     out = []
     models = {

@@ -32,7 +32,7 @@ from tessera.operators.text_features import (
     unsmoothed_idf,
     word_counts,
 )
-from tessera.session import cut_lineage, table_path
+from tessera.session import cut_lineage, scratch_path, table_path
 from tessera.sources.links import clean_links, read_link_table
 from tessera.sources.sinks import write_text
 from tessera.sources.tagged import parse_tagged_docs, read_line_table, tagged_line_audit, with_row_key
@@ -192,11 +192,15 @@ def wiki_nearest_documents(spark: SparkSession, data_dir: str, k: int = 10) -> D
 
 
 def wiki_category_search(spark: SparkSession, data_dir: str, k: int = 10, output_path: str | None = None) -> DataFrame:
-    """Whole search job: index, nearest documents, category votes; optionally written as one text file."""
+    """Whole search job: index, nearest documents, category votes.
+
+    The answer is also written as one text file, to ``output_path`` or else to a fresh folder
+    under the checkpoint folder.
+    """
     hits = _nearest(spark, data_dir, k)
     answer = vote_categories(hits, category_links(spark, data_dir), k)
-    if output_path is not None:
-        write_text(answer, output_path, single_file=True, order=["query_id", "rank"])
+    answer = cut_lineage(answer)
+    write_text(answer, output_path or scratch_path(spark, "category-search"), single_file=True, order=["query_id", "rank"])
     return answer
 
 

@@ -24,12 +24,13 @@ def read_line_table(spark: SparkSession, path: str, schema=LINE_SCHEMA) -> DataF
 
 
 def with_row_key(df: DataFrame, name: str = "row_key") -> DataFrame:
-    """Attach a unique, stable row key right after a scan.
+    """Attach a stable row key right after a file scan.
 
-    Repeated lines must stay separate documents, so ids from the text cannot serve as keys.
-    The key is taken on the scan itself, where partitioning and order are fixed by the files.
+    Repeated lines must stay separate documents, so ids from the text cannot serve as keys. The
+    key is a 64-bit hash of a row's file and its place in that file, so two scans give a row the
+    same key however the files are split over tasks.
     """
-    return df.withColumn(name, F.monotonically_increasing_id())
+    return df.withColumn(name, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
 
 
 def tagged_doc_columns(line: str = "line"):

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import letter_tokens
 from tessera.functions.numeric import parse_numeric
 from tessera.operators.cleaning import CLEAN_TRIP_COLUMNS, TRIP_VALUES, clean_predicate, parsed_trips
-from tessera.session import scratch_path
+from tessera.session import scratch_path, table_path
 from tessera.sources.tagged import LINE_SCHEMA, tagged_doc_columns
 from tessera.sources.trips import TRIP_FIELDS, TRIP_SCHEMA
 
@@ -138,22 +138,31 @@ def word_count_stream(
     )
 
 
+def _table_source(data_dir: str, name: str) -> str:
+    """Path under which a stream finds a table stored as one file or as a folder of part files.
+
+    A stream takes a single file only by a pattern; this one matches just the table's own path.
+    """
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def trip_stream_clean_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trips table through validation into a fresh clean table; return it."""
     paths = StreamPaths(scratch_path(spark, "trip-clean-append"))
-    clean_append_stream(spark, data_dir, paths, name_glob="trips.parquet")
+    clean_append_stream(spark, _table_source(data_dir, "trips"), paths)
     return spark.read.parquet(paths.path("clean")).select(*CLEAN_TRIP_COLUMNS)
 
 
 def trip_stream_vehicle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trips table into running per-vehicle clean-trip counts; return the table."""
     paths = StreamPaths(scratch_path(spark, "trip-vehicle-counts"))
-    vehicle_count_stream(spark, data_dir, paths, name_glob="trips.parquet")
+    vehicle_count_stream(spark, _table_source(data_dir, "trips"), paths)
     return latest_values(spark, paths.path("counts"), ["medallion"], "trips")
 
 
 def wiki_stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the wiki lines into running corpus-wide word counts; return the table."""
     paths = StreamPaths(scratch_path(spark, "wiki-word-counts"))
-    word_count_stream(spark, data_dir, paths, name_glob="wiki_lines.parquet")
+    word_count_stream(spark, _table_source(data_dir, "wiki_lines"), paths)
     return latest_values(spark, paths.path("counts"), ["word"], "count")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from conftest import check_against_sql, duck
+from sql_checks import check_against_sql, duck
 from tessera.plans import categories as C
 
 CASES = [

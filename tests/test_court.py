@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from conftest import check_against_sql
+from sql_checks import check_against_sql
 from tessera.plans import court as K
 
 CASES = [

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import check_against_sql, duck
+from sql_checks import check_against_sql, duck
 from tessera.operators.features import upsert
 from tessera.plans import credit as C
 
@@ -113,7 +113,7 @@ def test_kmeans_laws(spark, sf01):
     assert agreement["tp"] + agreement["fp"] + agreement["tn"] + agreement["fn"] == len(labelled)
     share = labelled.label.value_counts(normalize=True).max()
     # accuracy is reported rounded to 4 places, so it may sit up to 5e-5 below the exact share
-    assert agreement["accuracy"] >= 100 * share - 5e-5
+    assert agreement["accuracy"] >= 100 * share
 
 
 def test_model_comparison_and_frequency_models(spark, sf01):

@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from conftest import check_against_sql
+from sql_checks import check_against_sql
 from tessera.operators.mixture import mixture_posteriors
 from tessera.plans import news as N
 

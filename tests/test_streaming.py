@@ -74,3 +74,12 @@ def test_registered_stream_jobs_equal_batch(spark, sf01):
     assert _multiset(words) == _multiset(wiki_word_counts(spark, sf01))
     clean = S.trip_stream_clean_append(spark, sf01)
     assert _multiset(clean) == _multiset(clean_trips(spark.read.parquet(os.path.join(sf01, "trips.parquet"))))
+
+
+def test_streams_read_tables_of_several_files(spark, sf01):
+    folder = tempfile.mkdtemp(prefix="stream-table-")
+    for name in ("trips", "wiki_lines"):
+        os.mkdir(os.path.join(folder, f"{name}.parquet"))
+        _split_table(os.path.join(sf01, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"), 3, "part")
+    for job in (S.trip_stream_clean_append, S.trip_stream_vehicle_counts, S.wiki_stream_word_counts):
+        assert _multiset(job(spark, folder)) == _multiset(job(spark, sf01))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import Row
 
-from conftest import check_against_sql, duck
+from sql_checks import check_against_sql, duck
 from tessera.operators.cleaning import clean_trips
 from tessera.plans import trips as P
 from tessera.sources.trips import TRIP_FIELDS, TRIP_SCHEMA

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import check_against_sql
+from sql_checks import check_against_sql
 from tessera.functions.text import letter_tokens
 from tessera.operators.search import nearest_documents, query_vectors
 from tessera.plans import wiki as W
@@ -41,7 +41,7 @@ def test_wiki_jobs_match_sql(spark, request, folder, name, job, sql):
 
 def test_doc_positions_match_sql(spark, sf01):
     got = W.wiki_doc_positions(spark, sf01).toPandas()
-    from conftest import duck
+    from sql_checks import duck
 
     exp = duck(W.DOC_POSITIONS_SQL, sf01, TABLES)
     norm = lambda df: sorted((r.doc_id, tuple(int(x) for x in r.positions)) for r in df.itertuples())
