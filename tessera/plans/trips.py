@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.numeric import parse_numeric
 from tessera.operators.aggregate import group_size_stats
 from tessera.operators.cleaning import (
+    TRIP_VALUES,
+    clean_predicate,
     clean_trips,
     clean_trips_bounded,
     cleaning_audit,
@@ -26,6 +29,9 @@ from tessera.sources.trips import read_trip_table
 
 REGRESSION_FEATURES = ["seconds", "distance", "fare", "extra", "intercept"]
 
+# Pickup times as written: YYYY-MM-DD HH:MM:SS.
+PICKUP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+
 
 def load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_trip_table(spark, table_path(data_dir, "trips"))
@@ -69,6 +75,19 @@ def trip_top_vehicles(spark: SparkSession, data_dir: str, k: int = 10, report=No
     )
 
 
+def trip_vehicle_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips per vehicle and pickup day.
+
+    The day is the date as written, whatever the session's time zone; a pickup time that is
+    missing or no valid date and time counts under a null day.
+    """
+    written = F.when(F.col("pickup_datetime").rlike(PICKUP_PATTERN), F.col("pickup_datetime"))
+    values = {name: parse_numeric(F.col(field)) for name, field in TRIP_VALUES.items()}
+    clean = load_trips(spark, data_dir).withColumns(values).where(clean_predicate())
+    day = written.try_cast("timestamp_ntz").cast("date").alias("pickup_day")
+    return clean.groupBy("medallion", day).agg(F.count(F.lit(1)).alias("trips"))
+
+
 def trip_top_vehicle_drivers(spark: SparkSession, data_dir: str, k: int = 10, report=None) -> DataFrame:
     """The ``k`` most frequent (vehicle, driver) pairs; a null driver sorts after all ids."""
     trips = load_trips(spark, data_dir)
@@ -194,6 +213,16 @@ SELECT (SELECT count(*) FROM trips) AS rows_read,
        (SELECT count(*) FROM ({CLEAN_BOUNDED_SQL})) AS rows_bounded
 """
 
+VEHICLE_DAILY_COUNTS_SQL = f"""
+SELECT medallion,
+       CASE WHEN regexp_full_match(pickup_datetime, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+            THEN CAST(TRY_CAST(pickup_datetime AS TIMESTAMP) AS DATE) END AS pickup_day,
+       count(*) AS trips
+FROM trips
+WHERE {_num('trip_time_in_secs')} > 60 AND {_num('trip_distance')} > 0 AND {_num('fare_amount')} > 0 AND {_num('total_amount')} > 0
+GROUP BY ALL
+"""
+
 VEHICLE_COUNTS_SQL = f"SELECT medallion, count(*) AS trips FROM ({CLEAN_TRIPS_SQL}) GROUP BY medallion"
 
 TOP_VEHICLES_SQL = f"""

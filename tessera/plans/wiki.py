@@ -173,6 +173,23 @@ def wiki_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     return wiki_index(spark, data_dir).tfidf.select("doc_id", "pos", "tfidf")
 
 
+def wiki_doc_vectors_sparse(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Every document's TF-IDF vector as the positions of its words and their weights.
+
+    Positions ascend; a document without vocabulary words has two empty arrays. The vectors are
+    written as Parquet, to ``output_path`` or else to a fresh folder under the checkpoint folder,
+    and read back. They grow with the distinct words of a document, not with the vocabulary.
+    """
+    idx = wiki_index(spark, data_dir)
+    entries = F.array_sort(F.collect_list(F.struct("pos", "tfidf"))).alias("entries")
+    vectors = idx.docs.select("row_key", "doc_id").join(idx.tfidf.groupBy("row_key").agg(entries), "row_key", "left")
+    positions = F.coalesce(F.col("entries")["pos"], F.array().cast("array<int>")).cast("array<int>")
+    weights = F.coalesce(F.col("entries")["tfidf"], F.array().cast("array<double>"))
+    path = output_path or scratch_path(spark, "sparse-vectors")
+    vectors.select("doc_id", positions.alias("positions"), weights.alias("weights")).write.mode("error").parquet(path)
+    return spark.read.parquet(path)
+
+
 def wiki_query_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF vectors of the search queries under the corpus vocabulary and idf."""
     idx = wiki_index(spark, data_dir)

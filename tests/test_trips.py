@@ -19,6 +19,7 @@ CASES = [
     ("trip_top_vehicle_drivers", P.trip_top_vehicle_drivers, P.TOP_VEHICLE_DRIVERS_SQL),
     ("trip_driver_totals", P.trip_driver_totals, P.DRIVER_TOTALS_SQL),
     ("trip_top_drivers_by_rate", P.trip_top_drivers_by_rate, P.TOP_DRIVERS_BY_RATE_SQL),
+    ("trip_vehicle_daily_counts", P.trip_vehicle_daily_counts, P.VEHICLE_DAILY_COUNTS_SQL),
     ("trip_vehicle_trip_stats", P.trip_vehicle_trip_stats, P.VEHICLE_TRIP_STATS_SQL),
     ("trip_total_histogram", P.trip_total_histogram, P.TOTAL_HISTOGRAM_SQL),
     ("trip_least_squares_step", P.trip_least_squares_step, P.LEAST_SQUARES_STEP_SQL),

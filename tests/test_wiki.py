@@ -99,3 +99,11 @@ def test_search_answer_written_as_one_text_file(spark, sf01):
     assert len(lines) == answer.count()
     first = answer.orderBy("query_id", "rank").first()
     assert lines[0] == f"{first.query_id},{first.category},{first.votes},{first.rank}"
+
+
+def test_sparse_vectors_hold_the_tf_idf_rows(spark, odd):
+    vectors = W.wiki_doc_vectors_sparse(spark, odd).toPandas()
+    assert len(vectors) == W.wiki_parse_docs(spark, odd).count()
+    pairs = sorted((v.doc_id, int(p), round(w, 12)) for v in vectors.itertuples() for p, w in zip(v.positions, v.weights, strict=True))
+    assert pairs == sorted((r["doc_id"], r["pos"], round(r["tfidf"], 12)) for r in W.wiki_tf_idf(spark, odd).collect())
+    assert all(list(v) == sorted(v) for v in vectors.positions)
