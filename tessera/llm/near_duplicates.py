@@ -221,7 +221,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("_lowest"))
     moved = named.join(smallest, "component").select("_class", "_lowest")
     labels = classes.select("_class", "doc_id").join(moved, "_class", "left")
-    labels = labels.select("_class", F.coalesce("_lowest", "doc_id").alias("_lowest"))
+    # Written first, so that the join reads plain shuffles and Spark can split a class of many copies.
+    labels = stage_table(labels.select("_class", F.coalesce("_lowest", "doc_id").alias("_lowest")), "labels")
     component = F.when(F.col("_class").isNull(), F.col("doc_id")).otherwise(F.col("_lowest"))
     return rows.join(labels, "_class", "left").select(
         "doc_id", "_class", F.col("_size").alias("n_shingles"), component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
