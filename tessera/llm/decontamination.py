@@ -73,7 +73,7 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     mask (9 words) carry too little evidence and match nothing, as do null and empty texts.
     Repeated rows give repeated results once each: rows are told apart by doc_id and text hash.
     """
-    items = benchmark.select(F.col("item_id").alias("key"), "text").where("text is not null")
+    items = benchmark.select(F.col("item_id").alias("key"), F.lower("text").alias("text")).where("text is not null")
     seeds = stage_table(map_batches(items, _seeds, "key long, seed long").distinct(), "benchmark-seeds")
     bitmap = docs.sparkSession.sparkContext.broadcast(bit_filter(seeds, "seed"))
 
@@ -109,12 +109,12 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             extra = [pa.array([rows[i][k] for i in found], pa.int64()) for k in (1, 0, 2)]
             yield pa.RecordBatch.from_arrays([*kept.columns, *extra], ["doc_id", "text_hash", "item_id", "first_word", "matched_words", "stretch"])
 
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").where("text is not null")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.lower("text").alias("text")).where("text is not null")
     hits = map_batches(texts, look_up, "doc_id long, text_hash long, seed long")
     pairs = stage_table(hits.join(seeds, "seed").select("doc_id", "text_hash", F.col("key").alias("item_id")).distinct(), "contaminated-pairs")
     same = texts["text_hash"].eqNullSafe(pairs["text_hash"]) & texts["doc_id"].eqNullSafe(pairs["doc_id"])
     suspects = texts.join(pairs, same).select(pairs["doc_id"], pairs["text_hash"], "item_id", "text")
-    passages = benchmark.select("item_id", F.col("text").alias("item_text"))
+    passages = benchmark.select("item_id", F.lower("text").alias("item_text"))
     compared = suspects.join(passages, "item_id")
     schema = "doc_id long, text_hash long, item_id long, first_word long, matched_words long, stretch long"
     return map_batches(compared, verify, schema).distinct()

@@ -38,6 +38,15 @@ def test_shared_passages_and_copies(spark):
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_are_found_although_their_parts_stand_in_other_texts(spark):
+    passages = [prose(600 + i, 55).split() for i in range(8)]
+    holders = [(2 * i + k, f"{prose(700 + 2 * i + k, 60)} {' '.join(p)} {prose(800 + 2 * i + k, 60)}") for i, p in enumerate(passages) for k in range(2)]
+    # Twelve words of a passage at a time, each between words of their own.
+    parts = [(100 + 20 * i + at // 6, f"{prose(1000 + 60 * i + at, 60)} {' '.join(p[at : at + 12])} {prose(3000 + 60 * i + at, 60)}") for i, p in enumerate(passages) for at in range(0, 48, 6)]
+    rows = repeated_passages(table(spark, holders + parts)).collect()
+    assert {frozenset((r["doc_id"], r["source_doc_id"])) for r in rows} == {frozenset((2 * i, 2 * i + 1)) for i in range(8)}
+
+
 def test_shards_are_contiguous_and_balanced(spark):
     rows = spark.range(5000, numPartitions=7).selectExpr("if(id % 3 = 0, null, id) doc_id", "id place", "10 + id % 50 size")
     found = contiguous_shards(rows, 8).toPandas().sort_values("place")

@@ -44,6 +44,13 @@ def test_replaced_words_do_not_hide_a_benchmark_passage(spark):
     assert drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_case_of_accented_letters_does_not_hide_a_benchmark_passage(spark):
+    item = "été à l'école où naît ça même élève élu âgé forêt très près déjà prêt"
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = table(spark, [(1, f"{prose(1, 30)} {item.upper()}!!"), (2, prose(2, 30))])
+    assert [r["doc_id"] for r in contaminated_passages(docs, benchmark).collect()] == [1]
+
+
 # Invented contact data; the card and account numbers are published test numbers.
 CONTACT = "mail jo@example.com_x or a.b@c.d.org, 10.0.0.1 300.1.1.1, card 4111 1111 1111 1111 (not 4111 1111 1111 1112), +1 (555) 123-4567, iban DE89 3704 0044 0532 0130 00, ssn 123-45-6789 😀 1.2.3.4"
 
