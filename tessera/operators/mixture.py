@@ -86,6 +86,15 @@ class MixtureModel:
     sizes: np.ndarray
 
 
+def word_distributions(model: MixtureModel, vocab: DataFrame) -> DataFrame:
+    """``(cluster, word, prob)``: how likely each vocabulary word is in each cluster (k x V rows)."""
+    k, size = model.log_mu.shape
+    grid = pd.DataFrame(
+        {"cluster": np.repeat(np.arange(k, dtype="int32"), size), "pos": np.tile(np.arange(size), k), "prob": np.exp(model.log_mu).ravel()}
+    )
+    return vocab.sparkSession.createDataFrame(grid).join(vocab.select("pos", "word"), "pos").select("cluster", "word", "prob")
+
+
 def _safe_log(p: np.ndarray) -> np.ndarray:
     return np.log(np.maximum(p, PROBABILITY_FLOOR))
 
@@ -163,16 +172,18 @@ def _round_counts(state, k: int):
     def run(batches):
         log_pi, log_mu = state.value
         for pdf in batches:
-            sizes = np.zeros(k, dtype=np.int64)
-            acc: dict[tuple[int, int], int] = {}
-            for pos, cnt, u in zip(pdf["pos"], pdf["cnt"], pdf["u"]):
-                c = _posterior_draw(pos, cnt, u, log_pi, log_mu, k)
-                sizes[c] += 1
-                for p_, n_ in zip(pos, cnt):
-                    acc[(c, int(p_))] = acc.get((c, int(p_)), 0) + int(n_)
-            rows = [(c, -1, int(n)) for c, n in enumerate(sizes) if n]
-            rows += [(c, p_, n_) for (c, p_), n_ in acc.items()]
-            yield pd.DataFrame(rows, columns=["cluster", "pos", "n"]).astype({"cluster": "int32", "pos": "int32", "n": "int64"})
+            if pdf.empty:
+                continue
+            drawn = np.array([_posterior_draw(pos, cnt, u, log_pi, log_mu, k) for pos, cnt, u in zip(pdf["pos"], pdf["cnt"], pdf["u"])])
+            # One slot for each cluster and word; the first slot of a cluster counts its documents.
+            width = log_mu.shape[1] + 1
+            slots = np.concatenate([drawn * width, np.repeat(drawn * width + 1, pdf["pos"].str.len()) + np.concatenate(pdf["pos"].to_list()).astype(int)])
+            counts = np.concatenate([np.ones(len(drawn)), *pdf["cnt"]])
+            totals = np.bincount(slots, weights=counts, minlength=k * width)
+            used = np.flatnonzero(totals)
+            yield pd.DataFrame(
+                {"cluster": (used // width).astype("int32"), "pos": (used % width - 1).astype("int32"), "n": totals[used].astype("int64")}
+            )
 
     return run
 

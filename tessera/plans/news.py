@@ -18,10 +18,11 @@ from tessera.operators.mixture import (
     fit_document_mixture,
     group_clusters,
     smoothed_posteriors,
+    word_distributions,
 )
 from tessera.operators.ranking import top_k_per_group
 from tessera.operators.text_features import build_vocabulary, term_counts, word_counts
-from tessera.session import cut_lineage, table_path
+from tessera.session import cut_lineage, scratch_path, table_path
 from tessera.sources.tagged import parse_header_body, read_line_table, with_row_key
 
 VOCABULARY_SIZE = 20_000
@@ -123,11 +124,13 @@ def news_group_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:
 def news_document_mixture(spark: SparkSession, data_dir: str, k: int = 20, rounds: int = 200, seed: int = 777) -> DataFrame:
     """Fit a k-cluster multinomial mixture by Gibbs sampling; each post with its cluster.
 
-    The returned rows are ``(header, group, cluster, cluster_size)``: every post, its
-    sampled cluster after the last round and how many posts share that cluster.
+    The returned rows are ``(header, group, cluster, cluster_size, top_words)``: every post,
+    its sampled cluster after the last round, how many posts share that cluster and the
+    cluster's 100 most probable words. The whole word distributions are written as a table
+    ``mixture-words-*`` in the checkpoint folder.
     """
     docs = posts(spark, data_dir)
-    vocab = vocabulary(docs)
+    vocab = cut_lineage(vocabulary(docs))
     size = int(vocab.count())
     counts = counted_words(docs, vocab)
     model = fit_document_mixture(
@@ -135,7 +138,12 @@ def news_document_mixture(spark: SparkSession, data_dir: str, k: int = 20, round
     )
     assigned = model.assignments.join(docs.select(F.col("row_key").alias("doc"), "header", "group"), "doc")
     sizes = model.assignments.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return assigned.join(F.broadcast(sizes), "cluster").select("header", "group", "cluster", "cluster_size")
+    path = scratch_path(spark, "mixture-words")
+    word_distributions(model, vocab).write.parquet(path)
+    ranked = top_k_per_group(spark.read.parquet(path), ["cluster"], 100, [F.col("prob").desc(), F.col("word").asc()])
+    words = ranked.groupBy("cluster").agg(F.array_sort(F.collect_list(F.struct("rank", "word")))["word"].alias("top_words"))
+    clusters = sizes.join(words, "cluster")
+    return assigned.join(F.broadcast(clusters), "cluster").select("header", "group", "cluster", "cluster_size", "top_words")
 
 
 # DuckDB statements over a view named ``news_lines`` that state what the jobs above return.

@@ -43,6 +43,7 @@ def test_posterior_golden(spark):
 
 def test_document_mixture_laws(spark, sf001):
     out = N.news_document_mixture(spark, sf001, k=4, rounds=3).toPandas()
+    assert all(len(set(words)) == 100 for words in out["top_words"])
     lines = spark.read.parquet(f"{sf001}/news_lines.parquet").count()
     assert len(out) == lines
     assert out.cluster.between(0, 3).all()
@@ -51,13 +52,16 @@ def test_document_mixture_laws(spark, sf001):
 
 
 def test_mixture_recovers_planted_clusters(spark):
-    from tessera.operators.mixture import fit_document_mixture
+    from tessera.operators.mixture import fit_document_mixture, word_distributions
 
     # two made-up vocabularies: documents 0-19 use words 0-4, documents 20-39 use words 5-9
     rows = [(d, (d // 20) * 5 + w, 3) for d in range(40) for w in range(5)]
     counts = spark.createDataFrame(rows, "doc long, pos int, count long")
     docs = spark.createDataFrame([(d,) for d in range(40)], "doc long")
     model = fit_document_mixture(counts, docs, 10, k=2, rounds=10, seed=3)
+    vocab = spark.createDataFrame([(i, f"word{i}") for i in range(10)], "pos int, word string")
+    words = word_distributions(model, vocab).toPandas()
+    assert len(words) == 20 and all(abs(p - 1) < 1e-6 for p in words.groupby("cluster")["prob"].sum())
     got = {r.doc: r.cluster for r in model.assignments.collect()}
     first = {got[d] for d in range(20)}
     second = {got[d] for d in range(20, 40)}
