@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.random import keyed_uniform
 from tessera.operators.scalars import attach_one
-from tessera.session import cut_lineage
+from tessera.session import bounded_rows, cut_lineage
 
 # Smallest probability kept before taking logs: Dirichlet draws with small priors underflow.
 PROBABILITY_FLOOR = 1e-300
@@ -258,8 +258,11 @@ def smoothed_posteriors(
     scored_base = per_doc.join(F.broadcast(clusters), "cluster").withColumn(
         "_s0", F.col("_log_pi") + F.col("_L") * F.col("_per_word")
     )
+    per_word = word_sums.select("cluster", "pos", "n")
+    # A common word holds a large share of the postings: where the word table is small enough,
+    # they are scored where they lie instead of meeting in one task.
     shared = (
-        counts.join(word_sums.select("cluster", "pos", "n"), "pos")
+        counts.join(F.broadcast(per_word) if bounded_rows(per_word) else per_word, "pos")
         .groupBy("doc", "cluster")
         .agg(F.sum(F.col("count") * F.log1p(F.col("n") / F.lit(beta))).alias("_extra"))
     )

@@ -80,7 +80,7 @@ def nearest_documents(
     )
     shared = (
         dots.join(dnorm.select("row_key", "dn"), "row_key")
-        .join(F.broadcast(qnorm), "query_id")
+        .join(qnorm, "query_id")
         .select("query_id", "row_key", "doc_id", F.try_divide(F.col("dot"), F.col("qn") * F.col("dn")).alias("score"))
     )
     order = [F.round("score", 9).desc_nulls_last(), F.col("doc_id").asc(), F.col("row_key").asc()]
@@ -108,10 +108,10 @@ def nearest_documents(
 def vote_categories(hits: DataFrame, links: DataFrame, k: int = 10) -> DataFrame:
     """Each hit document votes once for every category linked to its id; top ``k`` per query.
 
-    ``hits`` is bounded (queries x k rows), so it is the broadcast side of the link join.
+    ``hits`` has k rows for each query; Spark broadcasts it if its measured size allows.
     """
     votes = (
-        links.join(F.broadcast(hits.select("query_id", "doc_id")), "doc_id")
+        links.join(hits.select("query_id", "doc_id"), "doc_id")
         .groupBy("query_id", "category")
         .agg(F.count(F.lit(1)).alias("votes"))
     )

@@ -112,7 +112,7 @@ def news_group_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs, _, size, clusters, assignments, counts = _group_model(spark, data_dir)
     sizes = cluster_sizes(assignments, clusters, ALPHA)
-    word_sums = counts.join(assignments, "doc").groupBy("cluster", "pos").agg(F.sum("count").alias("n"))
+    word_sums = cut_lineage(counts.join(assignments, "doc").groupBy("cluster", "pos").agg(F.sum("count").alias("n")))
     post = smoothed_posteriors(
         counts.select("doc", "pos", "count"), docs.select(F.col("row_key").alias("doc")), sizes, word_sums, size, BETA
     )
