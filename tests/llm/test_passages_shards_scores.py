@@ -7,7 +7,7 @@ import pyarrow as pa
 from corpus_rows import ODD, prose, table
 
 from tessera.llm.quality_classifier import score_quality
-from tessera.llm.repeated_passages import compact_windows, repeated_passages, window_bounds
+from tessera.llm.repeated_passages import compact_windows, repeated_passages, shared_passages, window_bounds
 from tessera.llm.sharding import contiguous_shards
 from tessera.llm.staging import connected_components
 from tessera.llm.wordhash import SPACED, hash_words
@@ -47,6 +47,23 @@ def test_passages_are_found_although_their_parts_stand_in_other_texts(spark):
     assert {frozenset((r["doc_id"], r["source_doc_id"])) for r in rows} == {frozenset((2 * i, 2 * i + 1)) for i in range(8)}
 
 
+def test_loosely_similar_text_does_not_hide_a_passage():
+    other = np.arange(1000, dtype=np.uint64)
+    for words, loose in ((50, 3), (100, 5), (500, 22)):
+        # Hashes of five-word runs: a passage, then single common runs seven words apart.
+        text = np.arange(5000, 5000 + words + 12 * loose, dtype=np.uint64)
+        text[: words - 4] = other[: words - 4]
+        text[words + 7 :: 12] = other[600 : 600 + loose]
+        for shared in (text, text[::-1]):
+            found = shared_passages(shared, other)
+            begin = int(np.flatnonzero(np.isin(shared, other[: words - 4]))[0])
+            assert any(a <= begin and begin + words <= a + n for a, n in found)
+            hit = np.zeros(len(text) + 4, bool)
+            for at in np.flatnonzero(np.isin(shared, other)):
+                hit[at : at + 5] = True
+            assert all(n >= 50 and hit[a : a + n].mean() >= 0.8 for a, n in found)
+
+
 def test_shards_are_contiguous_and_balanced(spark):
     rows = spark.range(5000, numPartitions=7).selectExpr("if(id % 3 = 0, null, id) doc_id", "id place", "10 + id % 50 size")
     found = contiguous_shards(rows, 8).toPandas().sort_values("place")
