@@ -87,18 +87,23 @@ def _spans_of(text: Column, kind: Kind) -> Column:
     between = F.split(text, kind.pattern, -1)
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
 
+    def last_chars(part):
+        return F.substring(part, -CONTEXT, CONTEXT)
+
+    # ``tail`` carries the end of the text so far, as context may stand before earlier matches.
     def add(seen, x):
         start = seen["at"] + F.length(x["before"])
         end = start + F.length(x["match"])
-        near = F.lower(F.substring(x["before"], -CONTEXT, CONTEXT)).rlike(kind.context)
+        ahead = last_chars(F.concat(seen["tail"], last_chars(x["before"])))
+        near = F.lower(ahead).rlike(kind.context)
         score = F.lit(kind.score) + F.when(near, F.lit(0.3)).otherwise(F.lit(0.0))
         span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), F.least(score, F.lit(1.0)).alias("score"))
         found = F.when(kind.valid(x["match"]) & (score >= ACCEPT_FROM), F.concat(seen["found"], F.array(span))).otherwise(seen["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
+        return F.struct(end.alias("at"), last_chars(F.concat(ahead, x["match"])).alias("tail"), found.alias("found"))
 
     empty = F.array().cast(_SPANS)
     steps = F.zip_with(F.slice(between, F.lit(1), F.size(matches)), matches, lambda b, m: F.struct(b.alias("before"), m.alias("match")))
-    folded = F.aggregate(steps, F.struct(F.lit(0).cast("long").alias("at"), empty.alias("found")), add, lambda seen: seen["found"])
+    folded = F.aggregate(steps, F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("tail"), empty.alias("found")), add, lambda seen: seen["found"])
     return F.when(text.rlike(kind.hint), folded).otherwise(empty)
 
 

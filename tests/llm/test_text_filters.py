@@ -68,6 +68,17 @@ def test_personal_data_is_found_confirmed_and_redacted(spark):
     assert text.startswith("mail [EMAIL]_x or [EMAIL], [IP] 300.1.1.1, card [CARD] (not") and text.endswith("ssn [SSN] 😀 [IP]")
 
 
+def found_in(spark, text, kind):
+    spans = spark.createDataFrame([(text,)], "text string").select(personal_spans(F.col("text")).alias("s")).first()["s"]
+    return [text[s["start"] : s["end"]] for s in spans if s["kind"] == kind]
+
+
+def test_context_counts_for_every_number_of_a_list(spark):
+    # Made-up numbers.
+    assert found_in(spark, "SSN: 123-45-6789, 234-56-7890, 345-67-8901", "ssn") == ["123-45-6789", "234-56-7890", "345-67-8901"]
+    assert found_in(spark, f"SSN: 123-45-6789{' ' * 40}234-56-7890", "ssn") == ["123-45-6789"]
+
+
 def test_licence_names_and_edited_notices(spark):
     quoted = "(c) Permission is hereby granted, free of charge, to any person obtaining a copy of this fine software and associated documentation files"
     docs = table(spark, [(1, "The MIT License; GNU general\npublic License. MIT-license"), (2, quoted), (3, "mit licensee"), *[(i and i + 10, t) for i, t in ODD]])
