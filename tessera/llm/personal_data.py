@@ -63,6 +63,28 @@ class Kind(NamedTuple):
 _MAIL = "A-Za-z0-9._%+-"
 _OCTET = "0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
+# Countries by the length of their account numbers, which tells where a number ends if other
+# words in capitals follow it.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "AO|CV|GW|LY|MZ|PT|ST", 26: "DZ|IR|IS|TR", 27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Account numbers of the known lengths, then those of any other country or length."""
+
+    def of_length(length, countries):
+        groups, rest = divmod(length - 4, 4)
+        return rf"(?:{countries})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}" + (rf"\x20?[A-Z0-9]{{{rest}}}" if rest else "")
+
+    known = rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(of_length(*x) for x in _IBAN_LENGTHS.items())})(?![A-Za-z0-9])"
+    other = rf"(?<![A-Za-z0-9])[A-Z]{{2}}[0-9]{{2}}(?:\x20?(?!{known})[A-Z0-9]{{4}}){{2,7}}(?:\x20?[A-Z0-9]{{1,3}})?(?![A-Za-z0-9])"
+    return f"{known}|{other}"
+
+
 # A match starts where a run of its characters starts (or right after the match before), and runs
 # are taken whole: that finds the same spans as plain patterns, in linear time on long runs.
 KINDS = (
@@ -74,7 +96,7 @@ KINDS = (
     ),
     Kind("phone", r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: F.length(_digits(m)).between(9, 15), 0.7, "phone|call|tel|mobile"),
     Kind(
-        "iban", r"[A-Z]{2}[0-9]{2}\x20?[A-Z0-9]{4}", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+        "iban", r"[A-Z]{2}[0-9]{2}\x20?[A-Z0-9]{4}", _iban_pattern(),
         lambda m: mod97_valid(F.replace(m, F.lit(" "), F.lit(""))), 0.7, "iban|account|bank",
     ),
     # Nine digits in groups have no checksum: only a context word makes them count.

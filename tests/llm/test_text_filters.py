@@ -79,6 +79,13 @@ def test_context_counts_for_every_number_of_a_list(spark):
     assert found_in(spark, f"SSN: 123-45-6789{' ' * 40}234-56-7890", "ssn") == ["123-45-6789"]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published sample numbers; the reference before the last one is made up.
+    spain, belgium, austria = "ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "AT611904300234573201"
+    text = f"IBAN {spain} BIC CAIXESBB, {belgium} {austria} BANK, AB12 3456 7890 {spain} EUR"
+    assert found_in(spark, text, "iban") == [spain, belgium, austria, spain]
+
+
 def test_licence_names_and_edited_notices(spark):
     quoted = "(c) Permission is hereby granted, free of charge, to any person obtaining a copy of this fine software and associated documentation files"
     docs = table(spark, [(1, "The MIT License; GNU general\npublic License. MIT-license"), (2, quoted), (3, "mit licensee"), *[(i and i + 10, t) for i, t in ODD]])
