@@ -2,18 +2,21 @@
 
 A merge-type model joins neighbouring symbols in the order of its scores. With dropout each
 candidate merge may be skipped when its turn on the agenda comes, which splits words in varied
-ways and makes a language model robust to segmentation. Whether a merge is skipped is a keyed
-hash of seed, variant, word and position, not a random draw: the same seed always gives the same
-pieces, on any layout and after any retry.
+ways and makes a language model robust to segmentation. Which merges of a text are skipped follows
+from a keyed hash of seed, text and place, not from a random draw: the same seed always gives the
+same pieces, on any layout and after any retry.
 """
 
 from __future__ import annotations
 
 import os
 import re
-import zlib
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 from heapq import heapify, heappop, heappush
+from itertools import chain, count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +25,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.staging import map_batches
-from tessera.llm.wordhash import text_slices
+from tessera.llm.wordhash import mix, text_slices
 from tessera.session import read_table
 
 DROPOUT = 0.1
 SEED = 17
-# Documents are dealt over this many variants of each word of up to VARIED_CHARS characters.
-# Longer words are rare enough to need one segmentation for a seed.
-VARIANTS, VARIED_CHARS = 4, 7
-# Segmented words a task remembers, for each variant.
-REMEMBERED = 300_000
+# Segmentations that a task remembers, without and with skipped merges each, and the longest parts
+# of a text it remembers them for.
+REMEMBERED, REMEMBERED_CHARS = 600_000, 24
+# Skips drawn at a time, and a number of merges that no text has.
+DRAWS, NEVER = 256, 1 << 60
 
 # Parts that can be segmented on their own: no piece goes past a line break or the end of a word.
 # In most models no piece joins Latin letters to other characters either, which gives fewer
@@ -56,16 +59,39 @@ class DropoutCodec:
         self.bytes_of = [words[i].encode() if i in words else b"" for i in ids]
         for byte, i in self.byte_ids.items():
             self.bytes_of[i] = bytes([byte])
-        self.skip_below = int(dropout * 2**32)
-        self.seed = seed
-        self.known: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
-
-    def segment(self, part: str, variant: int = 0) -> list[str]:
-        """Pieces of one part of a text, merged from single characters."""
+        self.dropout, self.seed = dropout, seed
+        # Piece ids by part and skipped merges, with the number of merges after the last skipped
+        # one. They hold for any text: only which merges are skipped depends on it.
+        self.known: dict[str, tuple[bytes, int]] = {}
+        self.varied: dict[tuple, tuple[bytes, int]] = {}
+
+    def _skips(self, text: str) -> Iterator[int]:
+        """How many merges of a text are made before each skipped one.
+
+        Skipping each merge with the same probability leaves geometrically distributed runs.
+        """
+        if not self.dropout:
+            yield from repeat(NEVER)
+        key = np.frombuffer(blake2b(f"{self.seed} {text}".encode(), digest_size=8).digest(), np.uint64)
+        with np.errstate(divide="ignore"):
+            kept = np.log1p(-np.float64(self.dropout))
+        for start in count(0, DRAWS):
+            draws = mix(np.arange(start, start + DRAWS, dtype=np.uint64) + key)
+            share = ((draws >> np.uint64(11)) + np.uint64(1)) * 2.0**-53
+            yield from np.minimum(np.log(share) / kept, NEVER).astype(np.int64).tolist()
+
+    def segment(self, part: str, skips: Iterator[int]) -> tuple[list[str], int]:
+        """Pieces of one part of a text, merged from single characters.
+
+        ``skips`` tells how many merges to make before each skipped one; what is left of the last
+        number is returned for the next part.
+        """
+        if len(part) <= REMEMBERED_CHARS:
+            return self._segment_short(part, skips)
+        until = next(skips)
         symbols: list[str | None] = list(part)
         n, order = len(symbols), self.order
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        key = zlib.crc32(part.encode("utf-8", "surrogatepass"), self.seed * VARIANTS + variant) if self.skip_below else 0
         agenda = []
         for i in range(n - 1):
             rank = order.get(symbols[i] + symbols[i + 1])
@@ -77,8 +103,10 @@ class DropoutCodec:
             left, j = symbols[i], after[i]
             if left is None or j >= n or len(left) + len(symbols[j]) != length:
                 continue  # one side has been merged since
-            if self.skip_below and ((key ^ (i * 0x9E3779B1 + rank * 0x85EBCA6B)) * 0xC2B2AE3D27D4EB4F >> 24) & 0xFFFFFFFF < self.skip_below:
+            if not until:
+                until = next(skips)
                 continue
+            until -= 1
             symbols[i] = joined = left + symbols[j]
             symbols[j] = None
             after[i] = k = after[j]
@@ -92,29 +120,66 @@ class DropoutCodec:
                 rank = order.get(symbols[h] + joined)
                 if rank is not None:
                     heappush(agenda, (rank, h, length + len(symbols[h])))
-        return [s for s in symbols if s is not None]
-
-    def _part_ids(self, part: str, variant: int) -> bytes:
+        return [s for s in symbols if s is not None], until
+
+    def _segment_short(self, part: str, skips: Iterator[int]) -> tuple[list[str], int]:
+        """The same for a short part, where looking through all pairs is faster than an agenda."""
+        rank_of, none, until = self.order.get, len(self.order), next(skips)
+        symbols = list(part)
+        ranks = [rank_of(a + b, none) for a, b in zip(part, part[1:])]
+        while ranks and (rank := min(ranks)) < none:
+            i = ranks.index(rank)
+            if not until:
+                until = next(skips)
+                ranks[i] = none
+                continue
+            until -= 1
+            symbols[i] = joined = symbols[i] + symbols.pop(i + 1)
+            del ranks[i]
+            if i < len(ranks):
+                ranks[i] = rank_of(joined + symbols[i + 1], none)
+            if i:
+                ranks[i - 1] = rank_of(symbols[i - 1] + joined, none)
+        return symbols, until
+
+    def _part_ids(self, part: str, skips: Iterator[int]) -> tuple[bytes, int]:
+        pieces, until = self.segment(part, skips)
         ids = []
-        for piece in self.segment(part, variant):
+        for piece in pieces:
             known = self.ids.get(piece)
             ids += [known] if known is not None else [self.byte_ids[b] for b in piece.encode()]
-        return np.array(ids, np.int32).tobytes()
+        return array("i", ids).tobytes(), until
+
+    def _remember(self, key: str | tuple) -> tuple[bytes, int]:
+        """Adds a part, or ``(key, merges before the next skipped one)``, to the known ones."""
+        part, skips = key, [NEVER]
+        while isinstance(part, tuple):
+            part, until = part
+            skips.insert(0, until)
+        ids, until = self._part_ids(part, iter(skips))
+        seen = self.known if key is part else self.varied
+        if len(seen) >= REMEMBERED:
+            seen.clear()
+        seen[key] = found = ids, NEVER - until
+        return found
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a text, which gets a leading space as in the model's own encoder."""
         if not text:
             return np.empty(0, np.int32)
-        variant = zlib.crc32(text.encode()) % VARIANTS if self.skip_below else 0
-        known, common, out = self.known[variant], self.known[0], []
+        skips, known, varied, out = self._skips(text), self.known, self.varied, []
+        until = next(skips)
         for part in self.parts.findall(" " + text):
-            long = len(part) > VARIED_CHARS
-            seen = common if long else known
-            ids = seen.get(part)
-            if ids is None:
-                if len(seen) >= REMEMBERED:
-                    seen.clear()
-                ids = seen[part] = self._part_ids(part, 0 if long else variant)
+            if len(part) > REMEMBERED_CHARS:
+                ids, until = self._part_ids(part, chain((until,), skips))
+                out.append(ids)
+                continue
+            ids, merges = known.get(part) or self._remember(part)
+            while until < merges:
+                part = part, until
+                until = next(skips)
+                ids, merges = varied.get(part) or self._remember(part)
+            until -= merges
             out.append(ids)
         return np.frombuffer(b"".join(out), np.int32)
 

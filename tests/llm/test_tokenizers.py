@@ -56,6 +56,33 @@ def test_dropout_varies_by_seed_and_loses_nothing(scrambled):
     assert all(first.decode(first.encode(t)) == t for t in [*scrambled, "▁ literal▁ \x00"])
 
 
+def test_dropout_varies_every_word_by_text_and_place(monkeypatch):
+    codec = DropoutCodec(PIECES, 0.1, 1)
+
+    def ways(texts):
+        """Different splits of the last word of each text."""
+        found = set()
+        for text in texts:
+            pieces = [codec.bytes_of[i] for i in codec.encode(text)]
+            found.add(tuple(pieces[max(i for i, p in enumerate(pieces) if p.startswith(b" ")) :]))
+        return len(found)
+
+    texts = [f"{prose(i, 5)} {word}" for word in ("understanding", "water") for i in range(300)]
+    assert ways(texts[:300]) > 20 and ways(texts[300:]) > 4
+    assert len(set(codec.encode("understanding " * 50).tolist())) > 10
+    # What is remembered changes no result.
+    encoded = [codec.encode(t).tolist() for t in texts]
+    monkeypatch.setattr("tessera.llm.subword_dropout.REMEMBERED_CHARS", 0)
+    assert [codec.encode(t).tolist() for t in texts] == encoded
+
+
+def test_share_of_skipped_merges():
+    codec = DropoutCodec(PIECES, 0.1, 1)
+    skips = codec._skips("text")
+    assert 0.095 < 1 / (1 + sum(next(skips) for _ in range(50_000)) / 50_000) < 0.105
+    assert len(DropoutCodec(PIECES, 1, 1).encode("water")) == len(" water")
+
+
 def test_encoded_documents(spark):
     docs = table(spark, ODD)
     rows = encode_documents(docs, PIECES).collect()
