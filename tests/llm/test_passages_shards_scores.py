@@ -47,6 +47,18 @@ def test_passages_are_found_although_their_parts_stand_in_other_texts(spark):
     assert {frozenset((r["doc_id"], r["source_doc_id"])) for r in rows} == {frozenset((2 * i, 2 * i + 1)) for i in range(8)}
 
 
+def test_passages_are_found_around_a_frequent_sentence(spark):
+    rows = []
+    for i in range(12):
+        passage = prose(5000 + i, 50).split()
+        # Two texts share the passage, and fifteen others only 45 words of it.
+        for k in range(17):
+            part = passage if k < 2 else passage[2:47]
+            rows.append((20 * i + k, f"{prose(6000 + 40 * i + k, 30)} {' '.join(part)} {prose(7000 + 40 * i + k, 30)}"))
+    found = repeated_passages(table(spark, rows)).collect()
+    assert {frozenset((r["doc_id"], r["source_doc_id"])) for r in found} == {frozenset((20 * i, 20 * i + 1)) for i in range(12)}
+
+
 def test_loosely_similar_text_does_not_hide_a_passage():
     other = np.arange(1000, dtype=np.uint64)
     for words, loose in ((50, 3), (100, 5), (500, 22)):
