@@ -8,6 +8,9 @@ every hit the passage is then compared word by word, tolerating substitutions.
 
 from __future__ import annotations
 
+from itertools import combinations
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,19 +28,43 @@ STRETCH = 13
 AGREE = 0.8
 
 
-def _seed_hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:
+# Items with fewer words must agree in every word.
+EXACT_BELOW = 9
+
+
+def words_needed(n_words: int) -> float:
+    """Words that must agree for an item of this length."""
+    return n_words if n_words < EXACT_BELOW else AGREE * min(STRETCH, n_words)
+
+
+def masks_for(n_words: int) -> tuple[str, ...]:
+    """Masks of which one hits an item of this length whichever words are replaced, as far as allowed.
+
+    An item shorter than a stretch is cut into two groups more than it may have replaced words.
+    Each mask covers the whole item and ignores as many groups as there may be such words.
+    """
+    if n_words >= STRETCH:
+        return MASKS
+    replaced = n_words - ceil(words_needed(n_words))
+    group = [i * (replaced + 2) // n_words for i in range(n_words)]
+    ignored = combinations(range(replaced + 2), replaced)
+    return tuple("".join("0" if g in some else "1" for g in group) for some in ignored)
+
+
+def _seed_hashes(words: Words, masks: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
     """Word positions and hashes of all masks that fit into a text."""
-    span, n = len(MASKS[0]), len(words.hashes)
+    n = len(words.hashes)
     left = np.repeat(words.first[1:], np.diff(words.first)) - np.arange(n)
-    at = np.flatnonzero(left >= span)
-    found = []
-    for number, mask in enumerate(MASKS, 1):
-        total = np.full(max(n - span + 1, 0), number, np.uint64)
+    places, found = [], []
+    for mask in masks:
+        at, size = np.flatnonzero(left >= len(mask)), max(n - len(mask) + 1, 0)
+        total = np.full(size, int(f"1{mask}", 2), np.uint64)
         for k in (i for i, bit in enumerate(mask) if bit == "1"):
             total *= np.uint64(0x9FB21C651E98DF25)
-            total += words.hashes[k : n - span + 1 + k]
+            total += words.hashes[k : k + size]
+        places.append(at)
         found.append(mix(total[at]))
-    return np.tile(at, len(MASKS)), np.concatenate(found)
+    return np.concatenate(places), np.concatenate(found)
 
 
 def _owners(words: Words, at: np.ndarray) -> np.ndarray:
@@ -45,11 +72,16 @@ def _owners(words: Words, at: np.ndarray) -> np.ndarray:
 
 
 def _seeds(batches):
-    """Rows (key, seed) for the texts of a batch."""
+    """Rows (key, seed, length) for the items of a batch; lengths from a stretch on count as one."""
     for batch in text_slices(batches, "text"):
         words = hash_words(batch.column("text"), LETTERED)
-        at, hashes = _seed_hashes(words)
-        yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(_owners(words, at))), pa.array(hashes.view(np.int64))], ["key", "seed"])
+        lengths = np.minimum(np.diff(words.first), STRETCH)
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            at, hashes = _seed_hashes(words, masks_for(length))
+            owner = _owners(words, at)
+            own = lengths[owner] == length
+            keys, seeds = batch.column("key").take(pa.array(owner[own])), pa.array(hashes[own].view(np.int64))
+            yield pa.RecordBatch.from_arrays([keys, seeds, pa.array(np.full(len(seeds), length, np.int32))], ["key", "seed", "length"])
 
 
 def aligned_overlap(text: np.ndarray, item: np.ndarray, shift: int, stretch: int) -> tuple[int, int, int]:
@@ -69,18 +101,20 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns ``doc_id, text_hash, item_id, first_word, matched_words, stretch``: one row for each
     document and item, with the best stretch of ``STRETCH`` words, of which at least the share
-    ``AGREE`` agrees at equal distances. Case and punctuation do not count. Items shorter than a
-    mask (9 words) carry too little evidence and match nothing, as do null and empty texts.
+    ``AGREE`` agrees at equal distances. Case and punctuation do not count. Items under 9 words
+    match only whole and unchanged; null and empty texts match nothing.
     Repeated rows give repeated results once each: rows are told apart by doc_id and text hash.
     """
     items = benchmark.select(F.col("item_id").alias("key"), F.lower("text").alias("text")).where("text is not null")
-    seeds = stage_table(map_batches(items, _seeds, "key long, seed long").distinct(), "benchmark-seeds")
+    seeds = stage_table(map_batches(items, _seeds, "key long, seed long, length int").distinct(), "benchmark-seeds")
+    lengths = sorted(row["length"] for row in seeds.select("length").distinct().collect())
+    masks = tuple(mask for length in lengths for mask in masks_for(length)) or MASKS
     bitmap = docs.sparkSession.sparkContext.broadcast(bit_filter(seeds, "seed"))
 
     def look_up(batches):
         for batch in text_slices(batches, "text"):
             words = hash_words(batch.column("text"), LETTERED)
-            at, hashes = _seed_hashes(words)
+            at, hashes = _seed_hashes(words, masks)
             hit = np.flatnonzero(in_filter(bitmap.value, hashes))
             owner = pa.array(_owners(words, at[hit]))
             yield pa.RecordBatch.from_arrays(
@@ -101,7 +135,7 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 where = np.repeat(np.arange(len(text)), count)
                 rank = np.arange(len(where)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)
                 shifts, votes = np.unique(where - order[rank], return_counts=True)
-                needed = AGREE * min(STRETCH, len(item))
+                needed = words_needed(len(item))
                 best = max((aligned_overlap(text, item, int(s), STRETCH) for s in shifts[votes >= needed]), default=(0, 0, 1))
                 rows.append(best if best[0] >= needed else None)
             found = [i for i, r in enumerate(rows) if r]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import combinations
 
 from corpus_rows import ODD, prose, table
 
@@ -51,6 +52,21 @@ def test_case_of_accented_letters_does_not_hide_a_benchmark_passage(spark):
     assert [r["doc_id"] for r in contaminated_passages(docs, benchmark).collect()] == [1]
 
 
+def test_short_benchmark_items_match_whichever_words_are_replaced(spark):
+    rows, items, expected = [], [], set()
+    for n, replaced in ((1, 0), (4, 0), (8, 0), (9, 1), (10, 2), (11, 2), (12, 2)):
+        item = [f"w{n}x{i}" for i in range(n)]
+        items.append((n, " ".join(item)))
+        for count in (replaced, replaced + 1):
+            for places in combinations(range(n), count):
+                doc_id = len(rows)
+                rows.append((doc_id, f"before {' '.join('other' if i in places else w for i, w in enumerate(item))} after"))
+                expected |= {(doc_id, n)} if count == replaced else set()
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = contaminated_passages(table(spark, rows), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == expected
+
+
 # Invented contact data; the card and account numbers are published test numbers.
 CONTACT = "mail jo@example.com_x or a.b@c.d.org, 10.0.0.1 300.1.1.1, card 4111 1111 1111 1111 (not 4111 1111 1111 1112), +1 (555) 123-4567, iban DE89 3704 0044 0532 0130 00, ssn 123-45-6789 😀 1.2.3.4"
 
