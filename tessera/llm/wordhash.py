@@ -38,6 +38,7 @@ def byte_classes(separators: bytes, fold_case: bool = True) -> np.ndarray:
 SPACED = byte_classes(b"\t\n\x0b\x0c\r ")
 SPACED_CASED = byte_classes(b"\t\n\x0b\x0c\r ", fold_case=False)
 LINES = byte_classes(b"\n", fold_case=False)
+FOLDED = byte_classes(b"")
 LETTERED = byte_classes(bytes(b for b in range(128) if not chr(b).isalnum()))
 
 
@@ -100,15 +101,21 @@ def _hash_spans(mapped: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix(out)
 
 
-def hash_words(texts: pa.Array, classes: np.ndarray = SPACED) -> Words:
-    """Hash every word of a text column; null texts have no words."""
+def _utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of a text column and the offset of each text in them."""
     if not pa.types.is_large_string(texts.type):
         texts = texts.cast(pa.large_string())
     n = len(texts)
+    if not n:
+        return np.empty(0, np.uint8), np.zeros(1, np.int64)
     buffers = texts.buffers()
     offsets = np.frombuffer(buffers[1], np.int64)[texts.offset : texts.offset + n + 1]
-    data = np.frombuffer(buffers[2] or b"", np.uint8)[offsets[0] : offsets[-1]] if n else np.empty(0, np.uint8)
-    offsets = offsets - offsets[0] if n else np.zeros(1, np.int64)
+    return np.frombuffer(buffers[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def hash_words(texts: pa.Array, classes: np.ndarray = SPACED) -> Words:
+    """Hash every word of a text column; null texts have no words."""
+    data, offsets = _utf8(texts)
     mapped = classes[data]
     inside = mapped != 0
     begins, stops = inside.copy(), inside.copy()
@@ -121,6 +128,42 @@ def hash_words(texts: pa.Array, classes: np.ndarray = SPACED) -> Words:
     return Words(_hash_spans(mapped, starts, ends), starts, ends, np.searchsorted(starts, offsets), data, offsets)
 
 
+class Lines(NamedTuple):
+    """Lines of a text column in reading order, empty ones included.
+
+    ``starts`` and ``ends`` are byte offsets of the lines without white space at their ends,
+    ``chars`` their lengths in code points, and the lines of text i are ``first[i]:first[i + 1]``.
+    """
+
+    starts: np.ndarray
+    ends: np.ndarray
+    chars: np.ndarray
+    first: np.ndarray
+    data: np.ndarray
+
+    def hashes(self, chosen: np.ndarray, salt: int = 0) -> np.ndarray:
+        """Hashes of the chosen lines, with A-Z in lower case; each salt gives other hashes."""
+        table = FOLDED if not salt else np.random.default_rng(salt).permutation(256).astype(np.uint8)[FOLDED]
+        return _hash_spans(table[self.data], self.starts[chosen], self.ends[chosen])
+
+
+def split_lines(texts: pa.Array) -> Lines:
+    """The lines of every text of a column; null and empty texts have one empty line."""
+    data, offsets = _utf8(texts)
+    breaks = np.flatnonzero(data == 10)
+    starts = np.sort(np.concatenate([offsets[:-1], breaks + 1]), kind="stable")
+    ends = np.sort(np.concatenate([breaks, offsets[1:]]), kind="stable")
+    solid = np.flatnonzero(SPACED[data])
+    low, high = np.searchsorted(solid, starts), np.searchsorted(solid, ends)
+    filled = high > low
+    starts, ends = starts.copy(), np.where(filled, ends, starts)
+    starts[filled], ends[filled] = solid[low[filled]], solid[high[filled] - 1] + 1
+    letters = np.zeros(len(data) + 1, np.int64)
+    np.cumsum((data & 0xC0) != 0x80, out=letters[1:])
+    first = np.searchsorted(breaks, offsets) + np.arange(len(offsets))
+    return Lines(starts, ends, letters[ends] - letters[starts], first, data)
+
+
 def per_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of ``flags`` between consecutive offsets: one total for each text."""
     total = np.zeros(len(flags) + 1, np.int64)
