@@ -134,6 +134,8 @@ def repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_char
     again = stage_table(again.distinct(), "line-repeats")
     runs.close()
     frequent = again.groupBy(*LINE_KEY).count().where(F.col("count") >= min_documents - 1)
+    # Written first, so that the join reads plain shuffles and Spark can split a very common line.
+    frequent = stage_table(frequent, "frequent-lines")
     return again.join(frequent, LINE_KEY, "left_semi").groupBy("doc_id").agg(F.collect_list("line_hash").alias("repeated"))
 
 
