@@ -41,7 +41,7 @@ _COMMON = re.compile("[\t\n\r -~¡-±´-¸º»¿-įı-ɏ‐-‧€]*")
 _COMMON_WORDS = re.compile(rf"(?:{_SHORT}|[^\W\d_]+|\d|(?:[^\w\s]|_)+)\s*")
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letters that stand for bytes in byte-level vocabularies: printable ones for themselves."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
@@ -54,7 +54,7 @@ class PrefixCounter:
     def __init__(self, tokenizer_path: str):
         with open(tokenizer_path, encoding="utf-8") as file:
             spec = json.load(file)
-        letters, end = _byte_letters(), spec["model"]["end_of_word_suffix"]
+        letters, end = byte_letters(), spec["model"]["end_of_word_suffix"]
 
         def symbol(token: str) -> bytes:
             """Bytes of a token; a word-end token gets a final byte that UTF-8 never uses."""
