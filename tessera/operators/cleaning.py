@@ -35,6 +35,24 @@ def clean_predicate(min_seconds: float = 60.0) -> Column:
     )
 
 
+# What can become of a trip record, in the order in which the reasons apply.
+TRIP_OUTCOMES = ["clean", "short", "not_numeric", "duration", "distance", "fare", "total"]
+
+
+def trip_outcome(width: int) -> Column:
+    """The first reason to reject a record with parsed numbers and its ``width``, or 'clean'."""
+    missing = F.greatest(*(F.col(c).isNull() for c in ("seconds", "distance", "fare", "total")))
+    return (
+        F.when(F.col("width") < width, "short")
+        .when(missing, "not_numeric")
+        .when(F.col("seconds") <= 60, "duration")
+        .when(F.col("distance") <= 0, "distance")
+        .when(F.col("fare") <= 0, "fare")
+        .when(F.col("total") <= 0, "total")
+        .otherwise("clean")
+    )
+
+
 def bounded_predicate(lo: float = 1.0, hi: float = 600.0) -> Column:
     """Total strictly between ``lo`` and ``hi``."""
     return (F.col("total") > lo) & (F.col("total") < hi)

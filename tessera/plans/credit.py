@@ -10,6 +10,7 @@ instead of recomputing the whole preparation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -77,13 +78,16 @@ def latest_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(submissions(spark, data_dir), "app_id", "received_at")
 
 
-def clean_applications(latest: DataFrame) -> DataFrame:
-    """Typed applications: trimmed codes (null when missing), numbers, 0/1 label."""
+def clean_applications(latest: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed applications: trimmed codes (null when missing), numbers, 0/1 label.
+
+    ``keep`` names columns to carry along as they are.
+    """
     codes = [sentinel_to_null(F.col(c)).alias(c) for c in CODE_COLUMNS]
     numbers = [typed_numeric(F.col(c)).alias(c) for c in NUMERIC_COLUMNS]
     cls = F.trim(F.col("class"))
     label = F.when(cls == "+", 1).when(cls == "-", 0).cast("int").alias("label")
-    return latest.select("app_id", *codes, *numbers, label)
+    return latest.select("app_id", *keep, *codes, *numbers, label)
 
 
 def applications(spark: SparkSession, data_dir: str) -> DataFrame:

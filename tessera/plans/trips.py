@@ -15,17 +15,20 @@ from pyspark.sql import functions as F
 from tessera.functions.numeric import parse_numeric
 from tessera.operators.aggregate import group_size_stats
 from tessera.operators.cleaning import (
+    CLEAN_TRIP_COLUMNS,
+    TRIP_OUTCOMES,
     TRIP_VALUES,
     clean_predicate,
     clean_trips,
     clean_trips_bounded,
     cleaning_audit,
+    trip_outcome,
 )
 from tessera.operators.descent import fit_linear_gd, least_squares_step
 from tessera.operators.profile import correlation_matrix, describe_numeric, fixed_histogram
 from tessera.operators.ranking import approx_quantiles, top_k
 from tessera.session import table_path
-from tessera.sources.trips import read_trip_table
+from tessera.sources.trips import TRIP_FIELDS, read_trip_records, read_trip_table
 
 REGRESSION_FEATURES = ["seconds", "distance", "fare", "extra", "intercept"]
 
@@ -37,6 +40,27 @@ def load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_trip_table(spark, table_path(data_dir, "trips"))
 
 
+def load_trip_files(spark: SparkSession, files: str, clean_path: str, rejected_path: str) -> DataFrame:
+    """Load raw trip files into a table of clean trips and report what became of every record.
+
+    Clean trips are written as Parquet to ``clean_path``, with the columns of ``trip_clean``. Every
+    other record is written to ``rejected_path`` as it stands in the file, in one folder for each
+    reason. The report has a row for each outcome, also for those without records. Its counts are
+    those of the written tables, so they hold after lost executors and repeated tasks too.
+    """
+    numbers = {name: parse_numeric(F.col(field)) for name, field in TRIP_VALUES.items()}
+    records = read_trip_records(spark, files).withColumns(numbers).withColumn("outcome", trip_outcome(len(TRIP_FIELDS)))
+    records.where("outcome = 'clean'").select(*CLEAN_TRIP_COLUMNS).write.mode("error").parquet(clean_path)
+    rejected = records.where("outcome <> 'clean'").select("outcome", "record")
+    rejected.write.mode("error").partitionBy("outcome").parquet(rejected_path)
+
+    written = spark.read.schema(rejected.schema).parquet(rejected_path).select("outcome")
+    written = written.unionByName(spark.read.parquet(clean_path).select(F.lit("clean").alias("outcome")))
+    counts = written.groupBy("outcome").agg(F.count(F.lit(1)).alias("records"))
+    outcomes = spark.createDataFrame([(o,) for o in TRIP_OUTCOMES], "outcome string")
+    return outcomes.join(counts, "outcome", "left").select("outcome", F.coalesce("records", F.lit(0)).alias("records"))
+
+
 def regression_rows(trips: DataFrame) -> DataFrame:
     """Bounded clean trips with a numeric surcharge, plus a constant 1 for the intercept."""
     return (

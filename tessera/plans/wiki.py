@@ -8,7 +8,9 @@ computed once per run for all queries.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from tessera.operators.search import (
     vote_categories,
     vote_pairs,
 )
+from tessera.operators.search_index import SavedIndex, save_search_index
 from tessera.operators.text_features import (
     build_vocabulary,
     densify,
@@ -38,6 +41,11 @@ from tessera.sources.sinks import write_text
 from tessera.sources.tagged import parse_tagged_docs, read_line_table, tagged_line_audit, with_row_key
 
 VOCABULARY_SIZE = 20_000
+EXAMPLE_TEXTS = (
+    "Sport Basketball Volleyball Soccer",
+    "What is the capital city of Australia?",
+    "How many goals Vancouver score last year?",
+)
 
 
 @dataclass
@@ -221,6 +229,25 @@ def wiki_category_search(spark: SparkSession, data_dir: str, k: int = 10, output
     return answer
 
 
+def save_wiki_index(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Build the search index of the wiki corpus and its categories and save it to a new folder."""
+    idx = wiki_index(spark, data_dir)
+    save_search_index(idx.docs, idx.idf, idx.tfidf, category_links(spark, data_dir), path)
+
+
+def wiki_saved_index_search(
+    spark: SparkSession, data_dir: str, texts: Sequence[str] = EXAMPLE_TEXTS, k: int = 10, index_path: str | None = None
+) -> DataFrame:
+    """Build and save the index once, then predict the categories of one text after the other.
+
+    The answers come from the saved index alone; ``SavedIndex`` opens it again at any later time.
+    """
+    path = index_path or scratch_path(spark, "wiki-index")
+    save_wiki_index(spark, data_dir, path)
+    index = SavedIndex(spark, path)
+    return reduce(DataFrame.unionByName, [index.predict_categories(text, k) for text in texts])
+
+
 def wiki_category_search_dot(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Variant: top ``k`` (category, document) pairs by document TF . query TF-IDF, then votes."""
     idx = wiki_index(spark, data_dir)
@@ -347,6 +374,14 @@ SELECT query_id, category, votes,
 FROM votes QUALIFY rank <= 10
 """
 
+SAVED_INDEX_SEARCH_SQL = (
+    "WITH search_queries AS (SELECT * FROM (VALUES "
+    + ", ".join(f"({i}, '{text}')" for i, text in enumerate(EXAMPLE_TEXTS))
+    + ") t(query_id, text)) SELECT q.text, r.category, r.votes, r.rank FROM ("
+    + CATEGORY_SEARCH_SQL
+    + ") r JOIN search_queries q USING (query_id)"
+)
+
 CATEGORY_SEARCH_DOT_SQL = _DOCS_SQL + """,
 dscore AS (
   SELECT q.query_id, t.doc_id, max(s) AS score FROM (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Field names in file order (positions 0 to 16).
@@ -29,13 +30,18 @@ TRIP_FIELDS = [
 TRIP_SCHEMA = T.StructType([T.StructField(name, T.StringType(), True) for name in TRIP_FIELDS])
 
 
-def read_trip_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headerless trip CSV files with the declared all-string schema.
+def read_trip_records(spark: SparkSession, path: str) -> DataFrame:
+    """Headerless comma-separated trip records, one per line: the 17 fields, ``record`` and ``width``.
 
-    Short lines come back with nulls in their missing trailing fields, which the
-    cleaning step rejects because a required field is then missing.
+    Fields may be quoted, with quotes inside them doubled. An empty field without quotes is null.
+    ``record`` is the line as it stands in the file and ``width`` its number of fields; fields that
+    a short record lacks are null, and those after the 17th are left out.
     """
-    return spark.read.schema(TRIP_SCHEMA).option("header", False).option("mode", "PERMISSIVE").csv(path)
+    lines = spark.read.text(path).withColumnRenamed("value", "record")
+    fields = F.from_csv("record", TRIP_SCHEMA.simpleString()[7:-1].replace(":", " "), {"quote": '"', "escape": '"'})
+    outside_quotes = F.regexp_replace("record", '"(?:[^"]|"")*"', "")
+    parsed = lines.select("record", (F.regexp_count(outside_quotes, F.lit(",")) + 1).alias("width"), fields.alias("fields"))
+    return parsed.select("fields.*", "record", "width")
 
 
 def read_trip_table(spark: SparkSession, path: str) -> DataFrame:

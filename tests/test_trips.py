@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import Row
@@ -105,3 +107,29 @@ def test_quantiles_within_rank_error(spark, sf01):
         positions = np.nonzero(totals == got[q])[0]
         assert len(positions) > 0
         assert np.min(np.abs(positions + 1 - q * n)) <= 0.01 * n + 1
+
+
+def test_trip_files_are_loaded_and_rejects_kept_as_they_are(spark, tmp_path):
+    def record(vehicle, driver="d", seconds="61", distance="1.5", fare="5", total="7", extra="0.5"):
+        return f"{vehicle},{driver},,,{seconds},{distance},0,0,0,0,CRD,{fare},{extra},0,0,0,{total}"
+
+    lines = {  # made up for this test
+        "clean": [record("v1"), record("v1"), record('"v,2"', '"say ""d"""'), record("v3", driver="", extra="x"), record("v4") + ",more"],
+        "short": ["v5", record("v6").rsplit(",", 1)[0], record('"v,,,,7"').rsplit(",", 1)[0], ""],
+        "not_numeric": [record("v8", seconds="nan"), record("v9", fare=""), record("v9", total='""')],
+        "duration": [record("v10", seconds="60", distance="0")],
+        "distance": [record("v11", distance="-1")],
+        "fare": [record("v12", fare="0", total="0")],
+        "total": [record("v13", total=" 0 ")],
+    }
+    for i, part in enumerate((0, 1)):
+        (tmp_path / f"trips{i}.csv").write_text("".join(f"{line}\n" for own in lines.values() for line in own[part::2]))
+    clean, rejected = str(tmp_path / "clean"), str(tmp_path / "rejected")
+    report = P.load_trip_files(spark, str(tmp_path / "trips*.csv"), clean, rejected)
+    assert {r["outcome"]: r["records"] for r in report.collect()} == {o: len(own) for o, own in lines.items()}
+    table = spark.read.parquet(clean)
+    assert table.schema.names == P.trip_clean(spark, os.environ["TEST_DATA_DIR"] + "/sf0.001").schema.names
+    found = sorted((r["medallion"], r["hack_license"] or "", r["extra"] or 0) for r in table.collect())
+    assert found == [("v,2", 'say "d"', 0.5), ("v1", "d", 0.5), ("v1", "d", 0.5), ("v3", "", 0), ("v4", "d", 0.5)]
+    kept = sorted((r["outcome"], r["record"]) for r in spark.read.parquet(rejected).collect())
+    assert kept == sorted((o, line) for o, own in lines.items() if o != "clean" for line in own)

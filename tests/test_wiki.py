@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sql_checks import check_against_sql
 from tessera.functions.text import letter_tokens
 from tessera.operators.search import nearest_documents, query_vectors
+from tessera.operators.search_index import SavedIndex
 from tessera.plans import wiki as W
 
 TABLES = ["wiki_lines", "wiki_categories", "search_queries"]
@@ -107,3 +108,26 @@ def test_sparse_vectors_hold_the_tf_idf_rows(spark, odd):
     pairs = sorted((v.doc_id, int(p), round(w, 12)) for v in vectors.itertuples() for p, w in zip(v.positions, v.weights, strict=True))
     assert pairs == sorted((r["doc_id"], r["pos"], round(r["tfidf"], 12)) for r in W.wiki_tf_idf(spark, odd).collect())
     assert all(list(v) == sorted(v) for v in vectors.positions)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_saved_index_answers_as_the_whole_search(spark, request, tmp_path, folder):
+    data_dir, path = request.getfixturevalue(folder), str(tmp_path / "index")
+    check_against_sql(W.wiki_saved_index_search(spark, data_dir, index_path=path), W.SAVED_INDEX_SEARCH_SQL, data_dir, TABLES)
+    index = SavedIndex(spark, path)
+
+    def answer(text):
+        return [(r["category"], r["votes"]) for r in index.predict_categories(text).orderBy("rank").collect()]
+
+    for text in reversed(W.EXAMPLE_TEXTS):
+        assert answer(text) == answer(text.upper().replace(" ", " 42, "))
+    assert index.predict_categories("qqqqzzzz 123 !").count() == 0
+
+
+def test_saved_index_reads_only_the_words_of_a_text(spark, sf001, tmp_path):
+    W.save_wiki_index(spark, sf001, str(tmp_path / "index"))
+    index = SavedIndex(spark, str(tmp_path / "index"))
+    word = index.words.orderBy("pos").first()["word"]
+    plan = index.nearest(word)._jdf.queryExecution().toString()
+    assert "wiki_lines" not in plan
+    assert "PartitionFilters: [isnotnull(part" in plan or "PartitionFilters: [(part" in plan
