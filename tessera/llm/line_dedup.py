@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.staging import map_batches, stage_table
+from tessera.llm.staging import map_batches, packed, stage_table, unpacked
 from tessera.llm.wordhash import split_lines, text_slices
 from tessera.session import read_table, scratch_path
 
@@ -149,9 +149,9 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min
     line and stays as it is.
     """
     repeated = repeated_lines(docs, min_documents, min_chars, batches)
-    others = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
-    packed = docs.select(F.struct("doc_id", *(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others))).alias("row"), "text")
-    joined = packed.join(repeated, packed["row.doc_id"].eqNullSafe(repeated["doc_id"]), "left").select("row", "text", "repeated")
+    names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    rows = packed(docs.select(*(F.col(f"`{c}`") for c in names)), "doc_id", "text")
+    joined = rows.join(repeated, rows["doc_id"].eqNullSafe(repeated["doc_id"]), "left").select("row", rows["doc_id"], "text", "repeated")
 
     def run(batches):
         for batch in text_slices(batches, "text"):
@@ -166,12 +166,10 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min
                 dropped[at] = int(len(stays) - stays.sum())
                 texts[at] = "\n".join(compress(texts[at].split("\n"), stays))
             counts = (pa.array(c, pa.int64()) for c in (total, dropped))
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string()), *counts], ["row", "text", "n_lines", "n_dropped"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), pa.array(texts, pa.string()), *counts], ["row", "doc_id", "text", "n_lines", "n_dropped"])
 
-    schema = f"row {joined.schema['row'].dataType.simpleString()}, text string, n_lines long, n_dropped long"
-    place = {c: F.col("row")[f"c{i}"] for i, c in enumerate(others)} | {"text": F.col("text")}
-    kept = [place[c].alias(c) for c in docs.columns if c in place]
-    return map_batches(joined, run, schema).select(*kept, "n_lines", "n_dropped")
+    schema = f"row {joined.schema['row'].dataType.simpleString()}, doc_id long, text string, n_lines long, n_dropped long"
+    return map_batches(joined, run, schema).select(*unpacked(names, "doc_id", "text"), "n_lines", "n_dropped")
 
 
 def document_line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:

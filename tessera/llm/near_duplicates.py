@@ -13,10 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.staging import connected_components, local_components, map_batches, pair_blocks, stage_table, whole_groups
+from tessera.llm.staging import connected_components, local_components, map_batches, packed, pair_blocks, stage_table, unpacked, whole_groups
 from tessera.llm.wordhash import SPACED, hash_words, mix, shingles, text_slices
 from tessera.session import read_table
 
@@ -110,23 +110,22 @@ def _links(nodes: np.ndarray, left: list, right: list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(nodes[root[moved]]), pa.array(nodes[moved])], ["a", "b"])
 
 
-def shingle_classes(docs: DataFrame, width: int, keep: list[str], with_sketch: bool = True) -> DataFrame:
-    """Columns ``keep`` of each document with its class, set size and, if asked for, registers."""
-    spark_types = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema]
+def shingle_classes(docs: DataFrame, width: int) -> DataFrame:
+    """``doc_id, text_hash`` of each document with its class, set size and registers."""
+    keep = ["doc_id", "text_hash"]
 
     def run(batches):
-        for batch in text_slices(batches, "_text"):
-            sets = _shingle_sets(batch.column("_text"), width)
+        for batch in text_slices(batches, "text"):
+            sets = _shingle_sets(batch.column("text"), width)
             out = [batch.column(c) for c in keep]
             out += [pa.array([_class_id(s) if len(s) else None for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64())]
-            if with_sketch:
-                full = [s for s in sets if len(s)]
-                rows = iter(sketch(full)) if full else iter(())
-                out.append(pa.array([next(rows).tobytes() if len(s) else None for s in sets], pa.binary()))
-            yield pa.RecordBatch.from_arrays(out, [*keep, "_class", "_size", *["_sketch"] * with_sketch])
+            full = [s for s in sets if len(s)]
+            rows = iter(sketch(full)) if full else iter(())
+            out.append(pa.array([next(rows).tobytes() if len(s) else None for s in sets], pa.binary()))
+            yield pa.RecordBatch.from_arrays(out, [*keep, "_class", "_size", "_sketch"])
 
-    schema = ", ".join([*spark_types, "_class long", "_size long", *["_sketch binary"] * with_sketch])
-    return map_batches(docs.select(*keep, F.col("text").alias("_text")), run, schema)
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    return map_batches(texts, run, "doc_id long, text_hash long, _class long, _size long, _sketch binary")
 
 
 def _candidate_links(classes: DataFrame, threshold: float) -> DataFrame:
@@ -196,12 +195,12 @@ def _confirmed_links(docs: DataFrame, clusters: DataFrame, width: int, threshold
     wanted = docs.join(clusters.select("doc_id").distinct(), docs["doc_id"].eqNullSafe(clusters["doc_id"]), "left_semi")
     sets = map_batches(wanted.select("text"), read_sets, "_class long, _set binary").dropDuplicates(["_class"])
     members = sets.join(clusters.select("_class", "component"), "_class")
-    blocks = pair_blocks(stage_table(members, "shingle-sets"), "component", "_class", TEXT_BLOCK)
+    blocks = pair_blocks(stage_table(members, "shingle-sets"), "component", "_class", TEXT_BLOCK, data="_set")
     return map_batches(blocks.repartition("block").sortWithinPartitions("block"), compare, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The group of every document: ``doc_id, _class, n_shingles, component_id, kept``.
+    """The group of every document: ``doc_id, text_hash, _class, n_shingles, component_id, kept``.
 
     Documents are linked if the Jaccard similarity of their sets of ``width``-word shingles is
     at least ``threshold`` (in whole percent); groups follow links. ``component_id`` is the
@@ -210,7 +209,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
     Rows without a doc_id join groups; a group of such rows only has a null component_id and all
     of them are kept.
     """
-    rows = stage_table(shingle_classes(docs, width, ["doc_id"]), "sketches")
+    rows = stage_table(shingle_classes(docs, width), "sketches")
     grouped = rows.where("_class is not null").groupBy("_class")
     classes = stage_table(grouped.agg(F.min("doc_id").alias("doc_id"), F.first("_size").alias("_size"), F.first("_sketch").alias("_sketch")), "classes")
     candidates = connected_components(stage_table(_candidate_links(classes, threshold), "candidates"))
@@ -225,7 +224,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
     labels = stage_table(labels.select("_class", F.coalesce("_lowest", "doc_id").alias("_lowest")), "labels")
     component = F.when(F.col("_class").isNull(), F.col("doc_id")).otherwise(F.col("_lowest"))
     return rows.join(labels, "_class", "left").select(
-        "doc_id", "_class", F.col("_size").alias("n_shingles"), component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
+        "doc_id", "text_hash", "_class", F.col("_size").alias("n_shingles"), component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
     )
 
 
@@ -235,12 +234,16 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     Rows that repeat both the doc_id and the shingles of a kept document are dropped as well;
     texts without words are all kept.
     """
-    keepers = near_duplicate_groups(docs, width, threshold).where("kept and _class is not null")
-    keepers = keepers.select(F.col("doc_id").alias("_id"), F.col("_class").alias("_kept")).distinct()
-    marked = shingle_classes(docs, width, docs.columns, with_sketch=False)
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_class") == F.col("_kept"))
-    kept = marked.where("_class is not null").join(keepers, same, "left_semi").dropDuplicates(["doc_id", "_class"])
-    return kept.unionByName(marked.where("_class is null")).select(*docs.columns)
+    groups = near_duplicate_groups(docs, width, threshold).where("kept and _class is not null")
+    keepers = groups.groupBy("doc_id", "_class").agg(F.min("text_hash").alias("text_hash")).select("doc_id", "text_hash").distinct()
+    # Rows are found again by id and text, so the texts need not go through Python a second time.
+    rows = packed(docs, "doc_id", "text").withColumn("text_hash", F.xxhash64("text"))
+    first = Window.partitionBy("doc_id", "text_hash").orderBy("text_hash")
+    single = rows.withColumn("copy", F.row_number().over(first)).where("copy = 1").drop("copy")
+    same = single["doc_id"].eqNullSafe(keepers["doc_id"]) & (single["text_hash"] == keepers["text_hash"])
+    with_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    kept = single.where(with_words).join(keepers, same, "left_semi").unionByName(rows.where(~with_words))
+    return kept.select(*unpacked(docs.columns, "doc_id", "text"))
 
 
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

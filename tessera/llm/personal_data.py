@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.staging import packed, unpacked
 from tessera.session import read_table
 
 # Characters before a match that are searched for context words.
@@ -160,11 +161,12 @@ def redact_documents(docs: DataFrame) -> DataFrame:
 
     A column ``n_chars``, if there is one, is brought up to date. Null texts stay null.
     """
-    spanned = docs.withColumn("_spans", personal_spans(F.col("text")))
-    clean = spanned.withColumn("text", redact(F.col("text"), F.col("_spans")))
-    if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.size("_spans") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return clean.select(*docs.columns)
+    counted = ["n_chars"] if "n_chars" in docs.columns else []
+    spanned = packed(docs, "text", *counted).withColumn("spans", personal_spans(F.col("text")))
+    clean = spanned.withColumn("text", redact(F.col("text"), F.col("spans")))
+    if counted:
+        clean = clean.withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+    return clean.select(*unpacked(docs.columns, "text", *counted))
 
 
 def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.staging import map_batches, stage_table
+from tessera.llm.staging import map_batches, packed, stage_table, unpacked
 from tessera.llm.wordhash import LINES, SPACED_CASED, hash_words, mix, per_text, shingles, text_slices
 from tessera.session import read_table
 
@@ -99,17 +99,20 @@ def _text_signals(texts: pa.Array) -> list[np.ndarray]:
 
 
 def quality_signals(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """Columns ``keep`` of each document and the struct ``_signals`` of its text statistics."""
+    """Columns ``keep`` of each document and the struct ``_signals`` of its text statistics.
+
+    The text goes through Python once, also where it is one of the kept columns.
+    """
 
     def run(batches):
-        for batch in text_slices(batches, "_text"):
-            values = [pa.array(v.astype(np.int64)) for v in _text_signals(batch.column("_text"))]
-            packed = pa.StructArray.from_arrays(values, SIGNALS)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), packed], [*keep, "_signals"])
+        for batch in text_slices(batches, "text"):
+            values = [pa.array(v.astype(np.int64)) for v in _text_signals(batch.column("text"))]
+            signals = pa.StructArray.from_arrays(values, SIGNALS)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), signals], [*keep, "_signals"])
 
     columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema]
     schema = ", ".join([*columns, f"_signals struct<{', '.join(f'{s}: long' for s in SIGNALS)}>"])
-    return map_batches(docs.select(*keep, F.col("text").alias("_text")), run, schema)
+    return map_batches(docs.select(*keep, *["text"] * ("text" not in keep)), run, schema)
 
 
 def _votes(signals: DataFrame) -> DataFrame:
@@ -172,9 +175,8 @@ def rule_verdicts(docs: DataFrame) -> DataFrame:
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents whose verdict is to keep them, with their own columns."""
     prior, weights = fit_rule_weights(quality_signals(docs, []))
-    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"), "text")
-    result = judged(quality_signals(packed, ["_row"]), prior, weights)
-    return result.where(~F.col("_base_failed") & (F.col("_posterior") >= KEEP_FROM)).select("_row.*")
+    result = judged(quality_signals(packed(docs, "text"), ["row", "text"]), prior, weights)
+    return result.where(~F.col("_base_failed") & (F.col("_posterior") >= KEEP_FROM)).select(*unpacked(docs.columns, "text"))
 
 
 def document_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 import tessera
@@ -46,13 +46,29 @@ def stage_table(df: DataFrame, label: str) -> DataFrame:
     The plan before it runs once however often the result is read, and survives lost executors.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def packed(docs: DataFrame, *apart: str) -> DataFrame:
+    """The documents as the columns ``apart`` and ``row``, a struct of all others.
+
+    So no column of theirs can clash with those of an operator, whatever its name.
+    """
+    others = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c not in apart]
+    return docs.select(F.struct(F.lit(0).alias("none"), *others).alias("row"), *apart)
+
+
+def unpacked(names: list[str], *apart: str) -> list[Column]:
+    """The columns ``names`` that ``packed`` was given, under their own names again."""
+    return [F.col(c) if c in apart else F.col("row")[f"c{i}"].alias(c) for i, c in enumerate(names)]
+
+
 # One bit for each value of the leading bits of a hash: 8 MB, however many hashes there are.
 FILTER_BITS = 26
 _BUCKET_BITS = 32768
+# Bytes that a part of a block of pairs may hold.
+BLOCK_BYTES = 16 << 20
 
 
 def bit_filter(rows: DataFrame, column: str) -> np.ndarray:
@@ -76,22 +92,24 @@ def in_filter(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[lead >> 3] >> (lead & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def pair_blocks(rows: DataFrame, key: str, member: str, size: int) -> DataFrame:
+def pair_blocks(rows: DataFrame, key: str, member: str, size: int, data: str | None = None) -> DataFrame:
     """Deal the members of each key into blocks so that every pair of a key meets in one block.
 
     A key with at most ``size`` members is one block. A larger one is cut into parts of about
     ``size`` members, and each two parts share a block, so no task ever holds a whole large
-    group. Adds ``block`` and ``part``; keys with a single member are dropped.
+    group. If the members carry a binary column ``data``, parts also stay near ``BLOCK_BYTES`` of
+    it. Adds ``block`` and ``part``; keys with a single member are dropped.
     """
-    counts = rows.groupBy(key).agg(F.count("*").alias("_n")).where("_n > 1")
-    parts = F.ceil(F.col("_n") / F.lit(size)).cast("int")
+    weight = F.sum(F.octet_length(data) / F.lit(BLOCK_BYTES)) if data else F.lit(0.0)
+    counts = rows.groupBy(key).agg(F.count("*").alias("_n"), weight.alias("_weight")).where("_n > 1")
+    parts = F.ceil(F.greatest(F.col("_n") / F.lit(size), F.col("_weight"))).cast("int")
     dealt = (
         rows.join(counts, key)
         .withColumn("part", F.pmod(F.xxhash64(member), parts).cast("int"))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), parts - 1)))
     )
     block = F.xxhash64(key, F.least("part", "_other"), F.greatest("part", "_other"))
-    return dealt.withColumn("block", block).drop("_n", "_other", key)
+    return dealt.withColumn("block", block).drop("_n", "_weight", "_other", key)
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:

@@ -24,7 +24,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.staging import map_batches
+from tessera.llm.staging import map_batches, packed, unpacked
 from tessera.llm.wordhash import mix, text_slices
 from tessera.session import read_table
 
@@ -212,10 +212,11 @@ def encode_documents(docs: DataFrame, model_path: str, dropout: float = DROPOUT,
             offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             nulls = pa.array([t is None for t in texts])
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)), mask=nulls)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), lists, same], [*kept, "piece_ids", "lossless"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("text"), lists, same], ["row", "text", "piece_ids", "lossless"])
 
-    columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*kept).schema]
-    return map_batches(docs.select(*kept), run, ", ".join([*columns, "piece_ids array<int>", "lossless boolean"]))
+    rows = packed(docs.select(*(F.col(f"`{c}`") for c in kept)), "text")
+    schema = f"row {rows.schema['row'].dataType.simpleString()}, text string, piece_ids array<int>, lossless boolean"
+    return map_batches(rows, run, schema).select(*unpacked(kept, "text"), "piece_ids", "lossless")
 
 
 def document_subwords(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
