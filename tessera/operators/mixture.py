@@ -9,11 +9,12 @@ their partitions and returns only summed counts (at most k x V rows).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,12 +79,17 @@ def mixture_posteriors(counts: DataFrame, docs: DataFrame, log_pi: DataFrame, lo
 
 @dataclass
 class MixtureModel:
-    """A fitted mixture: weights ``pi`` (k), word log-probabilities (k x V), assignments."""
+    """A fitted mixture: weights ``pi`` (k), word log-probabilities (k x V), assignments.
+
+    ``history`` has for each round the log-likelihood of the model that it started with and how many
+    documents were drawn into each cluster.
+    """
 
     pi: np.ndarray
     log_mu: np.ndarray
     assignments: DataFrame
     sizes: np.ndarray
+    history: list[tuple[int, float, list[int]]]
 
 
 def word_distributions(model: MixtureModel, vocab: DataFrame) -> DataFrame:
@@ -131,71 +137,84 @@ def fit_document_mixture(
         )
         .persist()
     )
-    schema = "cluster int, pos int, n long"
+    history = []
     assign_schema = "doc long, cluster int"
     try:
         for r in range(1, rounds + 1):
             state = spark.sparkContext.broadcast((_safe_log(pi), log_mu))
             draws = per_doc.withColumn("u", keyed_uniform("doc", f"{seed}:{r}"))
-            emitted = draws.mapInPandas(_round_counts(state, k), schema)
-            totals = emitted.groupBy("cluster", "pos").agg(F.sum("n").alias("n")).toArrow().to_pandas()
+            emitted = draws.mapInArrow(_round_counts(state), "cluster int, pos int, n long, log_likelihood double")
+            sums = [F.sum(c).alias(c) for c in ("n", "log_likelihood")]
+            totals = emitted.groupBy("cluster", "pos").agg(*sums).toArrow().to_pandas()
             state.unpersist()
+            whole, totals = totals[totals["cluster"] < 0], totals[totals["cluster"] >= 0]
             sizes = np.zeros(k)
             words = np.zeros((k, vocab_size))
             docs_rows = totals[totals["pos"] < 0]
             sizes[docs_rows["cluster"].to_numpy()] = docs_rows["n"].to_numpy()
             word_rows = totals[totals["pos"] >= 0]
             np.add.at(words, (word_rows["cluster"].to_numpy(), word_rows["pos"].to_numpy()), word_rows["n"].to_numpy())
+            history.append((r, float(whole["log_likelihood"].sum()), sizes.astype(int).tolist()))
             pi = rng.dirichlet(alpha + sizes)
             log_mu = _safe_log(np.vstack([rng.dirichlet(beta + words[j]) for j in range(k)]))
         state = spark.sparkContext.broadcast((_safe_log(pi), log_mu))
-        final = per_doc.withColumn("u", keyed_uniform("doc", f"{seed}:final")).mapInPandas(
-            _assign(state, k), assign_schema
+        final = per_doc.withColumn("u", keyed_uniform("doc", f"{seed}:final")).mapInArrow(
+            _assign(state), assign_schema
         )
         assignments = cut_lineage(final)
     finally:
         per_doc.unpersist()
-    return MixtureModel(pi, log_mu, assignments, sizes)
+    return MixtureModel(pi, log_mu, assignments, sizes, history)
+
 
+# Documents whose scores are computed at a time.
+_SCORED = 4096
 
-def _posterior_draw(pos, cnt, u, log_pi, log_mu, k):
-    scores = log_pi.copy()
-    if len(pos):
-        scores = scores + log_mu[:, np.asarray(pos, dtype=int)] @ np.asarray(cnt, dtype=float)
-    p = np.exp(scores - scores.max())
-    p /= p.sum()
-    c = int(np.searchsorted(np.cumsum(p), u, side="right"))
-    return min(c, k - 1)
 
+def _draws(batches: Iterator[pa.RecordBatch], log_pi: np.ndarray, log_mu: np.ndarray) -> Iterator[tuple]:
+    """Draw the clusters of documents, many at a time.
+
+    Yields the rows, their clusters, the words of all rows with their counts and owners, and the
+    log-likelihood of the rows. The scores are a sparse product: the word counts of the documents
+    times the log-probabilities of the words, one cluster after the other.
+    """
+    for batch in batches:
+        for start in range(0, batch.num_rows, _SCORED):
+            rows = batch.slice(start, _SCORED)
+            pos, cnt = (rows.column(c).flatten().to_numpy() for c in ("pos", "cnt"))
+            owner = np.repeat(np.arange(rows.num_rows), rows.column("pos").value_lengths().to_numpy())
+            scores = np.stack([p + np.bincount(owner, mu[pos] * cnt, rows.num_rows) for p, mu in zip(log_pi, log_mu)], 1)
+            highest = scores.max(1, keepdims=True)
+            odds = np.cumsum(np.exp(scores - highest), 1)
+            below = odds <= rows.column("u").to_numpy()[:, None] * odds[:, -1:]
+            drawn = np.minimum(below.sum(1), len(log_pi) - 1)
+            yield rows, drawn, pos, cnt, owner, float((highest[:, 0] + np.log(odds[:, -1])).sum())
+
+
+def _round_counts(state):
+    """Documents and words of each drawn cluster, and in a row of cluster -1 the log-likelihood."""
 
-def _round_counts(state, k: int):
     def run(batches):
         log_pi, log_mu = state.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            drawn = np.array([_posterior_draw(pos, cnt, u, log_pi, log_mu, k) for pos, cnt, u in zip(pdf["pos"], pdf["cnt"], pdf["u"])])
-            # One slot for each cluster and word; the first slot of a cluster counts its documents.
-            width = log_mu.shape[1] + 1
-            slots = np.concatenate([drawn * width, np.repeat(drawn * width + 1, pdf["pos"].str.len()) + np.concatenate(pdf["pos"].to_list()).astype(int)])
-            counts = np.concatenate([np.ones(len(drawn)), *pdf["cnt"]])
-            totals = np.bincount(slots, weights=counts, minlength=k * width)
-            used = np.flatnonzero(totals)
-            yield pd.DataFrame(
-                {"cluster": (used // width).astype("int32"), "pos": (used % width - 1).astype("int32"), "n": totals[used].astype("int64")}
-            )
+        # One slot for each cluster and word; the first slot of a cluster counts its documents.
+        width = log_mu.shape[1] + 1
+        totals, likelihood = np.zeros(len(log_pi) * width), 0.0
+        for _, drawn, pos, cnt, owner, part in _draws(batches, log_pi, log_mu):
+            totals += np.bincount(drawn * width, minlength=len(totals))
+            totals += np.bincount(drawn[owner] * width + 1 + pos, cnt, len(totals))
+            likelihood += part
+        used = np.flatnonzero(totals)
+        columns = [np.r_[-1, used // width], np.r_[-1, used % width - 1], np.r_[0, totals[used]]]
+        arrays = [pa.array(c.astype(t)) for c, t in zip(columns, ("int32", "int32", "int64"))]
+        yield pa.RecordBatch.from_arrays([*arrays, pa.array(np.r_[likelihood, np.zeros(len(used))])], ["cluster", "pos", "n", "log_likelihood"])
 
     return run
 
 
-def _assign(state, k: int):
+def _assign(state):
     def run(batches):
-        log_pi, log_mu = state.value
-        for pdf in batches:
-            clusters = [
-                _posterior_draw(pos, cnt, u, log_pi, log_mu, k) for pos, cnt, u in zip(pdf["pos"], pdf["cnt"], pdf["u"])
-            ]
-            yield pd.DataFrame({"doc": pdf["doc"].astype("int64"), "cluster": np.asarray(clusters, dtype=np.int32)})
+        for rows, drawn, *_ in _draws(batches, *state.value):
+            yield pa.RecordBatch.from_arrays([rows.column("doc"), pa.array(drawn.astype("int32"))], ["doc", "cluster"])
 
     return run
 

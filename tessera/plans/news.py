@@ -8,11 +8,15 @@ uses the same update formulas as one Gibbs round with assignments set to the gro
 
 from __future__ import annotations
 
+import os
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import trimmed_tokens, wordlike_tokens
 from tessera.operators.mixture import (
+    MixtureModel,
     cluster_sizes,
     cluster_word_counts,
     fit_document_mixture,
@@ -23,6 +27,7 @@ from tessera.operators.mixture import (
 from tessera.operators.ranking import top_k_per_group
 from tessera.operators.text_features import build_vocabulary, term_counts, word_counts
 from tessera.session import cut_lineage, scratch_path, table_path
+from tessera.sources.sinks import write_assignments
 from tessera.sources.tagged import parse_header_body, read_line_table, with_row_key
 
 VOCABULARY_SIZE = 20_000
@@ -121,6 +126,49 @@ def news_group_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@dataclass
+class FittedPosts:
+    """A mixture fitted to newsgroup posts, with the posts and the vocabulary."""
+
+    docs: DataFrame
+    vocab: DataFrame
+    model: MixtureModel
+
+
+def fit_posts(spark: SparkSession, data_dir: str, k: int, rounds: int, seed: int) -> FittedPosts:
+    docs = posts(spark, data_dir)
+    vocab = cut_lineage(vocabulary(docs))
+    counts = counted_words(docs, vocab).select("doc", "pos", "count")
+    keys = docs.select(F.col("row_key").alias("doc"))
+    return FittedPosts(docs, vocab, fit_document_mixture(counts, keys, int(vocab.count()), k, rounds, ALPHA, BETA, seed))
+
+
+def news_mixture_convergence(spark: SparkSession, data_dir: str, k: int = 20, rounds: int = 200, seed: int = 777) -> DataFrame:
+    """Log-likelihood and cluster sizes of every sampling round: when they level off, it has settled."""
+    history = fit_posts(spark, data_dir, k, rounds, seed).model.history
+    return spark.createDataFrame(history, "round int, log_likelihood double, sizes array<bigint>")
+
+
+def news_mixture_topics(
+    spark: SparkSession, data_dir: str, k: int = 20, rounds: int = 200, seed: int = 777, output_path: str | None = None
+) -> DataFrame:
+    """The hundred most probable words of each fitted cluster; the clusters of all posts are saved.
+
+    Under ``output_path``, or else a fresh folder under the checkpoint folder, ``words`` gets a
+    folder with one text file for each cluster, and ``posts`` a line with cluster and header for
+    every post, sorted by cluster.
+    """
+    fitted = fit_posts(spark, data_dir, k, rounds, seed)
+    path = output_path or scratch_path(spark, "mixture-topics")
+    order = [F.col("prob").desc(), F.col("word").asc()]
+    topics = cut_lineage(top_k_per_group(word_distributions(fitted.model, fitted.vocab), ["cluster"], 100, order))
+    lines = topics.repartition("cluster").sortWithinPartitions("cluster", "rank")
+    lines.select("cluster", "word").write.mode("error").partitionBy("cluster").text(os.path.join(path, "words"))
+    keyed = fitted.docs.select(F.col("row_key").alias("doc"), "header")
+    write_assignments(fitted.model.assignments.join(keyed, "doc"), os.path.join(path, "posts"))
+    return topics.select("cluster", F.col("rank").cast("int"), "word", "prob")
+
+
 def news_document_mixture(spark: SparkSession, data_dir: str, k: int = 20, rounds: int = 200, seed: int = 777) -> DataFrame:
     """Fit a k-cluster multinomial mixture by Gibbs sampling; each post with its cluster.
 
@@ -129,13 +177,8 @@ def news_document_mixture(spark: SparkSession, data_dir: str, k: int = 20, round
     cluster's 100 most probable words. The whole word distributions are written as a table
     ``mixture-words-*`` in the checkpoint folder.
     """
-    docs = posts(spark, data_dir)
-    vocab = cut_lineage(vocabulary(docs))
-    size = int(vocab.count())
-    counts = counted_words(docs, vocab)
-    model = fit_document_mixture(
-        counts.select("doc", "pos", "count"), docs.select(F.col("row_key").alias("doc")), size, k, rounds, ALPHA, BETA, seed
-    )
+    fitted = fit_posts(spark, data_dir, k, rounds, seed)
+    docs, vocab, model = fitted.docs, fitted.vocab, fitted.model
     assigned = model.assignments.join(docs.select(F.col("row_key").alias("doc"), "header", "group"), "doc")
     sizes = model.assignments.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
     path = scratch_path(spark, "mixture-words")

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sql_checks import check_against_sql
-from tessera.operators.mixture import mixture_posteriors
+from tessera.operators.mixture import fit_document_mixture, mixture_posteriors, word_distributions
 from tessera.plans import news as N
 
 CASES = [
@@ -52,8 +54,6 @@ def test_document_mixture_laws(spark, sf001):
 
 
 def test_mixture_recovers_planted_clusters(spark):
-    from tessera.operators.mixture import fit_document_mixture, word_distributions
-
     # two made-up vocabularies: documents 0-19 use words 0-4, documents 20-39 use words 5-9
     rows = [(d, (d // 20) * 5 + w, 3) for d in range(40) for w in range(5)]
     counts = spark.createDataFrame(rows, "doc long, pos int, count long")
@@ -66,3 +66,33 @@ def test_mixture_recovers_planted_clusters(spark):
     first = {got[d] for d in range(20)}
     second = {got[d] for d in range(20, 40)}
     assert len(first) == 1 and len(second) == 1 and first != second
+
+
+def test_log_likelihood_of_the_first_round_and_sizes_of_all(spark):
+    draw = np.random.default_rng(1)
+    words = [(d, int(w), int(draw.integers(1, 4))) for d in range(50) for w in draw.choice(12, draw.integers(0, 6), replace=False)]
+    docs = spark.range(50).select(F.col("id").alias("doc"))
+    model = fit_document_mixture(spark.createDataFrame(words, "doc long, pos int, count long"), docs, 12, k=3, rounds=4, seed=9)
+    start = np.random.default_rng(9)
+    pi, mu = start.dirichlet(np.full(3, 0.1)), start.dirichlet(np.full(12, 0.1), size=3)
+    expected = 0.0
+    for d in range(50):
+        scores = [np.log(max(p, 1e-300)) + sum(c * np.log(max(m[w], 1e-300)) for i, w, c in words if i == d) for p, m in zip(pi, mu)]
+        expected += max(scores) + np.log(sum(np.exp(s - max(scores)) for s in scores))
+    assert np.isclose(model.history[0][1], expected)
+    assert [(r, len(sizes), sum(sizes)) for r, _, sizes in model.history] == [(r, 3, 50) for r in range(1, 5)]
+
+
+def test_topics_and_saved_clusters(spark, odd, tmp_path):
+    path = str(tmp_path / "topics")
+    rows = N.news_mixture_topics(spark, odd, k=4, rounds=3, output_path=path).collect()
+    by_cluster = {c: sorted((r for r in rows if r["cluster"] == c), key=lambda r: r["rank"]) for c in range(4)}
+    for own in by_cluster.values():
+        assert [r["rank"] for r in own] == list(range(1, len(own) + 1)) and len({r["word"] for r in own}) == len(own)
+        assert all(a["prob"] >= b["prob"] for a, b in zip(own, own[1:]))
+    for c in range(4):
+        (file,) = (tmp_path / "topics" / "words" / f"cluster={c}").glob("part-*")
+        assert file.read_text().split("\n")[:-1] == [r["word"] for r in by_cluster[c]]
+    saved = [line for f in sorted((tmp_path / "topics" / "posts").glob("part-*")) for line in f.read_text().split("\n")[:-1]]
+    assert len(saved) == N.posts(spark, odd).count()
+    assert [line.split(",")[0] for line in saved] == sorted(line.split(",")[0] for line in saved)
