@@ -11,6 +11,7 @@ train documents and applied unchanged to test documents.
 from __future__ import annotations
 
 import logging
+import time
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,7 +31,7 @@ from tessera.operators.pca import fit_pca, project
 from tessera.operators.ranking import top_k
 from tessera.operators.text_features import build_vocabulary, term_counts, word_counts
 from tessera.session import cut_lineage, table_path
-from tessera.sources.tagged import parse_tagged_docs, read_line_table, tagged_line_audit, with_row_key
+from tessera.sources.tagged import parse_tagged_docs, read_line_table, log_skipped_lines, with_row_key
 
 log = logging.getLogger(__name__)
 
@@ -51,10 +52,9 @@ def labelled_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.withColumn("label", F.col("doc_id").startswith("AU").cast("int"))
 
 
-def court_parse_labelled(spark: SparkSession, data_dir: str, report=None) -> DataFrame:
-    """Labelled documents of both splits; ``report`` receives the malformed-line audit."""
-    if report is not None:
-        report(tagged_line_audit(case_lines(spark, data_dir)))
+def court_parse_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled documents of both splits; logs how many lines are skipped."""
+    log_skipped_lines(case_lines(spark, data_dir))
     return labelled_docs(spark, data_dir).select("doc_id", "split", "label", "text")
 
 
@@ -159,15 +159,13 @@ def _score_linear(postings: DataFrame, examples: DataFrame, weights: np.ndarray)
     return scored.select("doc", F.col("y").cast("int").alias("label"), (F.col("z") > 0).cast("int").alias("prediction"))
 
 
-def _train_weighted(spark: SparkSession, data_dir: str, report=None):
+def _train_weighted(spark: SparkSession, data_dir: str):
     f = tf_features(spark, data_dir)
     weights = class_weights(f.train_examples.withColumnRenamed("y", "label"), "label", "scaled")
     ex = _weighted_examples(f.train_examples, weights)
     w, history = fit_logistic_gd(f.train_postings, ex, f.size, iterations=15, rate=0.01, l2=0.01, tol=1e-7)
     for step, cost, _ in history:
         log.info("weighted logistic step %d cost %.9f", step, cost)
-    if report is not None:
-        report(spark.createDataFrame(history, "step int, cost double, examples long"))
     return f, w
 
 
@@ -179,14 +177,13 @@ def _coefficients(spark: SparkSession, f: TfFeatures, w: np.ndarray, k: int = 5)
     )
 
 
-def court_weighted_logistic(spark: SparkSession, data_dir: str, report=None) -> DataFrame:
+def court_weighted_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole job: class-weighted logistic regression on term frequencies, test metrics.
 
-    ``report``, when given, receives the cost per step and the five top-weighted words.
+    The cost of each step and the five words of highest weight are logged.
     """
-    f, w = _train_weighted(spark, data_dir, report)
-    if report is not None:
-        report(_coefficients(spark, f, w))
+    f, w = _train_weighted(spark, data_dir)
+    log.info("top-weighted words: %s", ", ".join(f"{r['word']} {r['weight']:.4f}" for r in _coefficients(spark, f, w).orderBy("rank").collect()))
     pred = _score_linear(f.test_postings, f.test_examples, w)
     return accuracy_f1(confusion_counts(pred))
 
@@ -255,15 +252,15 @@ def _fitted_text_model(spark: SparkSession, data_dir: str, classifier: str, max_
 
 
 def _text_classifier(spark: SparkSession, data_dir: str, classifier: str) -> DataFrame:
-    import time
-
     t0 = time.perf_counter()
     model, test = _fitted_text_model(spark, data_dir, classifier)
     log.info("%s fitted in %.2f s", classifier, time.perf_counter() - t0)
     pred = model.transform(test).select(
         F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction")
     )
-    return precision_recall(confusion_counts(pred))
+    metrics = cut_lineage(precision_recall(confusion_counts(pred)))
+    log.info("%s fitted and scored in %.2f s", classifier, time.perf_counter() - t0)
+    return metrics
 
 
 def court_text_logistic(spark: SparkSession, data_dir: str) -> DataFrame:

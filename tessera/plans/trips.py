@@ -9,6 +9,8 @@ holding a tenth of all rows costs one partial row per task) followed by a top-k.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ from tessera.operators.ranking import approx_quantiles, top_k
 from tessera.session import table_path
 from tessera.sources.trips import TRIP_FIELDS, read_trip_records, read_trip_table
 
+log = logging.getLogger(__name__)
+
 REGRESSION_FEATURES = ["seconds", "distance", "fare", "extra", "intercept"]
 
 # Pickup times as written: YYYY-MM-DD HH:MM:SS.
@@ -85,15 +89,17 @@ def trip_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning_audit(load_trips(spark, data_dir))
 
 
-def trip_top_vehicles(spark: SparkSession, data_dir: str, k: int = 10, report=None) -> DataFrame:
-    """The ``k`` vehicles with the most clean trips, ties by medallion.
-
-    ``report``, when given, receives the cleaning audit (rows before and after cleaning).
-    """
+def counted_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean trips; logs the row counts before and after cleaning."""
     trips = load_trips(spark, data_dir)
-    if report is not None:
-        report(cleaning_audit(trips))
-    counts = clean_trips(trips).groupBy("medallion").agg(F.count(F.lit(1)).alias("trips"))
+    # Counted on their own: a session that has observed a query can no longer write checkpoints.
+    log.info("trips before cleaning: %(rows_read)d, after cleaning: %(rows_clean)d", cleaning_audit(trips).first().asDict())
+    return clean_trips(trips)
+
+
+def trip_top_vehicles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` vehicles with the most clean trips, ties by medallion."""
+    counts = counted_clean_trips(spark, data_dir).groupBy("medallion").agg(F.count(F.lit(1)).alias("trips"))
     return top_k(counts, k, [F.col("trips").desc(), F.col("medallion").asc()]).select(
         "medallion", "trips", F.col("rank").cast("int")
     )
@@ -112,13 +118,10 @@ def trip_vehicle_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.groupBy("medallion", day).agg(F.count(F.lit(1)).alias("trips"))
 
 
-def trip_top_vehicle_drivers(spark: SparkSession, data_dir: str, k: int = 10, report=None) -> DataFrame:
+def trip_top_vehicle_drivers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent (vehicle, driver) pairs; a null driver sorts after all ids."""
-    trips = load_trips(spark, data_dir)
-    if report is not None:
-        report(cleaning_audit(trips))
-    counts = clean_trips(trips).groupBy("medallion", "hack_license").agg(F.count(F.lit(1)).alias("trips"))
     order = [F.col("trips").desc(), F.col("medallion").asc(), F.col("hack_license").asc_nulls_last()]
+    counts = counted_clean_trips(spark, data_dir).groupBy("medallion", "hack_license").agg(F.count(F.lit(1)).alias("trips"))
     return top_k(counts, k, order).select("medallion", "hack_license", "trips", F.col("rank").cast("int"))
 
 
@@ -141,18 +144,14 @@ def trip_driver_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return driver_totals(clean_trips(load_trips(spark, data_dir)))
 
 
-def trip_top_drivers_by_rate(spark: SparkSession, data_dir: str, k: int = 10, report=None) -> DataFrame:
+def trip_top_drivers_by_rate(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` drivers with the most driving minutes per dollar (ratio of sums).
 
     Ratios are compared after rounding to 9 decimals so float noise cannot reorder ties,
     which then go to the smaller driver id.
     """
-    trips = load_trips(spark, data_dir)
-    if report is not None:
-        report(cleaning_audit(trips))
-    totals = driver_totals(clean_trips(trips))
     order = [F.round("minutes_per_dollar", 9).desc_nulls_last(), F.col("hack_license").asc_nulls_last()]
-    return top_k(totals, k, order).select(
+    return top_k(driver_totals(counted_clean_trips(spark, data_dir)), k, order).select(
         "hack_license", "minutes", "amount", "minutes_per_dollar", F.col("rank").cast("int")
     )
 

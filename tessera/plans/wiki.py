@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import letter_tokens
+from tessera.operators.champions import approximate_cosine_top_k
 from tessera.operators.ranking import top_k
 from tessera.operators.search import (
     category_pairs_by_dot,
@@ -38,7 +39,7 @@ from tessera.operators.text_features import (
 from tessera.session import cut_lineage, scratch_path, table_path
 from tessera.sources.links import clean_links, read_link_table
 from tessera.sources.sinks import write_text
-from tessera.sources.tagged import parse_tagged_docs, read_line_table, tagged_line_audit, with_row_key
+from tessera.sources.tagged import log_skipped_lines, parse_tagged_docs, read_line_table, with_row_key
 
 VOCABULARY_SIZE = 20_000
 EXAMPLE_TEXTS = (
@@ -111,11 +112,10 @@ def category_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_links(read_link_table(spark, table_path(data_dir, "wiki_categories")))
 
 
-def wiki_parse_docs(spark: SparkSession, data_dir: str, report=None) -> DataFrame:
-    """Well-formed lines split into page id and text; ``report`` gets the line audit."""
+def wiki_parse_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-formed lines split into page id and text; logs how many lines are skipped."""
     lines = wiki_lines(spark, data_dir)
-    if report is not None:
-        report(tagged_line_audit(lines))
+    log_skipped_lines(lines)
     return parse_tagged_docs(lines)
 
 
@@ -277,22 +277,17 @@ def wiki_export_vectors(spark: SparkSession, data_dir: str, output_path: str | N
     return lines
 
 
-def wiki_nearest_documents_approx(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 7) -> DataFrame:
-    """Each query's ``k`` nearest documents by cosine, found by random-projection LSH.
+def wiki_nearest_documents_approx(spark: SparkSession, data_dir: str, k: int = 10, champions: int = 100) -> DataFrame:
+    """Each query's ``k`` nearest documents by cosine, found among the strongest ones of its words.
 
-    Normalised TF-IDF vectors turn cosine into Euclidean distance (|a - b|^2 = 2 - 2cos),
-    so ``BucketedRandomProjectionLSH`` finds candidate pairs by hashing instead of scoring
-    every document; candidates get their exact cosine and the best ``k`` are kept.
-    Documents that collide with no query bucket are never scored, which is what makes it
-    approximate.
+    For every word of a query only the ``champions`` documents are scored in whose vectors it weighs
+    most, which is what makes the search approximate.
     """
-    from tessera.operators.lsh import approximate_cosine_top_k
-
     idx = wiki_index(spark, data_dir)
     qvec = query_vectors(search_queries(spark, data_dir), idx.vocab, idx.idf)
-    docs = idx.tfidf.select(F.col("row_key").alias("item"), "doc_id", "pos", F.col("tfidf").alias("value"))
-    queries = qvec.select(F.col("query_id").alias("item"), "pos", F.col("tfidf").alias("value"))
-    return approximate_cosine_top_k(docs, queries, k, seed)
+    norm = F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf")).over(Window.partitionBy("row_key")))
+    docs = idx.tfidf.select(F.col("row_key").alias("item"), "doc_id", "pos", F.col("tfidf").alias("value"), norm.alias("norm"))
+    return approximate_cosine_top_k(docs, qvec.select(F.col("query_id").alias("item"), "pos", F.col("tfidf").alias("value")), k, champions)
 
 
 # DuckDB statements over views ``wiki_lines``, ``wiki_categories`` and ``search_queries``.

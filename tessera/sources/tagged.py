@@ -6,10 +6,14 @@ flagged and counted in the same scan rather than raising inside a Python functio
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+log = logging.getLogger(__name__)
+
 LINE_SCHEMA = T.StructType([T.StructField("line", T.StringType(), True)])
 
 
@@ -74,6 +78,11 @@ def tagged_line_audit(lines: DataFrame, line: str = "line") -> DataFrame:
     )
 
 
+def log_skipped_lines(lines: DataFrame, line: str = "line") -> None:
+    """Log how many lines were read, kept as documents and skipped as malformed."""
+    log.info("%(lines)d lines read, %(documents)d documents kept, %(skipped)d malformed lines skipped", tagged_line_audit(lines, line).first().asDict())
+
+
 def header_body_columns(line: str = "line"):
     """Header, group and body of a newsgroup line.
 

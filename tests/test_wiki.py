@@ -77,14 +77,14 @@ def test_golden_three_documents(spark):
         assert math.isclose(h.score, expected, abs_tol=1e-6)
 
 
-def test_approximate_search_finds_exact_hits(spark, sf01):
-    exact = W.wiki_nearest_documents(spark, sf01).where("rank = 1").select("query_id", "doc_id").collect()
-    approx = W.wiki_nearest_documents_approx(spark, sf01).toPandas()
-    assert set(approx.columns) == {"query_id", "rank", "doc_id", "score"}
-    assert (approx.groupby("query_id").size() <= 10).all()
-    found = {(r.query_id, r.doc_id) for r in approx.itertuples()}
-    recall = sum((e.query_id, e.doc_id) in found for e in exact) / max(1, len(exact))
-    assert recall >= 0.5
+def test_approximate_search_finds_nine_of_ten_hits(spark, sf01):
+    exact = W.wiki_nearest_documents(spark, sf01).where("score > 0").collect()
+    approx = W.wiki_nearest_documents_approx(spark, sf01, champions=20).collect()
+    ranks = {(r["query_id"], r["rank"]) for r in approx}
+    assert len(ranks) == len(approx) and all(1 <= rank <= 10 for _, rank in ranks)
+    # Hits are compared by score: copies of a document are as good as each other.
+    found = {(r["query_id"], round(r["score"], 9)) for r in approx if r["score"]}
+    assert sum((r["query_id"], round(r["score"], 9)) in found for r in exact) >= 0.9 * len(exact)
 
 
 def test_search_answer_written_as_one_text_file(spark, sf01):
