@@ -17,6 +17,8 @@ from tessera.session import read_table
 # Characters before a match that are searched for context words.
 CONTEXT = 40
 ACCEPT_FROM = 0.5
+# Matches folded at a time. Growing one array by thousands of matches would copy it for each of them.
+BLOCK = 100
 _SPANS = "array<struct<kind:string,start:long,end:long,score:double>>"
 
 
@@ -105,6 +107,21 @@ KINDS = (
 )
 
 
+def _in_blocks(items: Column) -> Column:
+    """An array cut into arrays of at most ``BLOCK`` elements; an empty one gives one empty block."""
+
+    def cut(whole):
+        starts = F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.lit(BLOCK))
+        return F.transform(starts, lambda start: F.slice(whole, start, F.lit(BLOCK)))
+
+    return _with_value(items, cut)
+
+
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` where the value is computed once, however often ``use`` refers to it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _spans_of(text: Column, kind: Kind) -> Column:
     """Confirmed spans of one kind, leftmost first; offsets count characters."""
     between = F.split(text, kind.pattern, -1)
@@ -125,8 +142,17 @@ def _spans_of(text: Column, kind: Kind) -> Column:
         return F.struct(end.alias("at"), last_chars(F.concat(ahead, x["match"])).alias("tail"), found.alias("found"))
 
     empty = F.array().cast(_SPANS)
+
+    def add_block(seen, block):
+        start = F.struct(seen["at"].alias("at"), seen["tail"].alias("tail"), empty.alias("found"))
+        return _with_value(
+            F.aggregate(block, start, add),
+            lambda new: F.struct(new["at"].alias("at"), new["tail"].alias("tail"), F.concat(seen["found"], F.array(new["found"])).alias("found")),
+        )
+
     steps = F.zip_with(F.slice(between, F.lit(1), F.size(matches)), matches, lambda b, m: F.struct(b.alias("before"), m.alias("match")))
-    folded = F.aggregate(steps, F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("tail"), empty.alias("found")), add, lambda seen: seen["found"])
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("tail"), F.array().cast(f"array<{_SPANS}>").alias("found"))
+    folded = F.aggregate(_in_blocks(steps), start, add_block, lambda seen: F.flatten(seen["found"]))
     return F.when(text.rlike(kind.hint), folded).otherwise(empty)
 
 
@@ -142,17 +168,34 @@ def personal_spans(text: Column) -> Column:
 def redact(text: Column, spans: Column) -> Column:
     """The text with every span replaced by its kind in brackets; overlapping spans become one."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
-
-    def add(seen, s):
-        part = F.concat(F.substring(text, seen["at"] + 1, s["start"] - seen["at"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))
-        inside = s["start"] < seen["at"]
+    no_parts = F.array().cast("array<string>")
+
+    def add_block(done, block):
+        """Redact the text up to the end of a block; ``rest`` is what follows it."""
+        end = F.greatest(done["at"], F.array_max(F.transform(block, lambda s: s["end"])))
+        length = end - done["at"]
+
+        def add(seen, s):
+            between = F.substring(seen["piece"], seen["at"] - done["at"] + 1, s["start"] - seen["at"])
+            part = F.concat(between, F.lit("["), F.upper(s["kind"]), F.lit("]"))
+            inside = s["start"] < seen["at"]
+            return F.struct(
+                F.greatest(seen["at"], s["end"]).alias("at"),
+                seen["piece"].alias("piece"),
+                F.when(inside, seen["parts"]).otherwise(F.concat(seen["parts"], F.array(part))).alias("parts"),
+            )
+
+        piece = F.substring(done["rest"], F.lit(1), length)
+        start = F.struct(done["at"].alias("at"), piece.alias("piece"), no_parts.alias("parts"))
+        redacted = F.aggregate(block, start, add, lambda seen: F.array_join(seen["parts"], ""))
         return F.struct(
-            F.greatest(seen["at"], s["end"]).alias("at"),
-            F.when(inside, seen["parts"]).otherwise(F.concat(seen["parts"], F.array(part))).alias("parts"),
+            end.alias("at"),
+            F.substring(done["rest"], length + 1, F.length(done["rest"])).alias("rest"),
+            F.concat(done["parts"], F.array(redacted)).alias("parts"),
         )
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
-    joined = F.aggregate(ordered, start, add, lambda seen: F.concat(F.array_join(seen["parts"], ""), F.substring(text, seen["at"] + 1, F.length(text))))
+    start = F.struct(F.lit(0).cast("long").alias("at"), text.alias("rest"), no_parts.alias("parts"))
+    joined = F.aggregate(_in_blocks(ordered), start, add_block, lambda done: F.concat(F.array_join(done["parts"], ""), done["rest"]))
     return F.when(F.size(spans) > 0, joined).otherwise(text)
 
 

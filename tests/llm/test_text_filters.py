@@ -9,7 +9,7 @@ from corpus_rows import ODD, prose, table
 
 from tessera.llm.decontamination import contaminated_passages, drop_contaminated
 from tessera.llm.licenses import license_notices
-from tessera.llm.personal_data import personal_spans, redact_documents
+from tessera.llm.personal_data import personal_spans, redact, redact_documents
 from tessera.llm.quality_rules import keep_good_documents, rule_verdicts
 from pyspark.sql import functions as F
 
@@ -89,6 +89,18 @@ def found_in(spark, text, kind):
     return [text[s["start"] : s["end"]] for s in spans if s["kind"] == kind]
 
 
+def test_long_lists_of_contacts(spark):
+    """Made-up addresses, more than are folded at a time, some with a phone number inside."""
+    names = [f"é{'+49301234567' if i % 7 == 0 else 'user'}{i}@mail.example" for i in range(250)]
+    text = "; ".join(names) + " end"
+    found = spark.createDataFrame([(text,)], "text string").withColumn("s", personal_spans(F.col("text")))
+    row = found.select("s", redact(F.col("text"), F.col("s")).alias("clean")).first()
+    mails = [m.span() for m in re.finditer(r"[A-Za-z0-9._%+-]+@[a-z.]+", text)]
+    assert [(s["start"], s["end"]) for s in row["s"] if s["kind"] == "email"] == mails
+    assert sum(s["kind"] == "phone" for s in row["s"]) == 36
+    assert row["clean"] == "; ".join("é[EMAIL]" for _ in names) + " end"
+
+
 def test_context_counts_for_every_number_of_a_list(spark):
     # Made-up numbers.
     assert found_in(spark, "SSN: 123-45-6789, 234-56-7890, 345-67-8901", "ssn") == ["123-45-6789", "234-56-7890", "345-67-8901"]
