@@ -98,7 +98,8 @@ def test_long_lists_of_contacts(spark):
     mails = [m.span() for m in re.finditer(r"[A-Za-z0-9._%+-]+@[a-z.]+", text)]
     assert [(s["start"], s["end"]) for s in row["s"] if s["kind"] == "email"] == mails
     assert sum(s["kind"] == "phone" for s in row["s"]) == 36
-    assert row["clean"] == "; ".join("é[EMAIL]" for _ in names) + " end"
+    # Overlapping spans become one, named after the first that ends.
+    assert row["clean"] == "; ".join("é[PHONE]" if i % 7 == 0 else "é[EMAIL]" for i in range(250)) + " end"
 
 
 def test_context_counts_for_every_number_of_a_list(spark):
