@@ -4,7 +4,7 @@ The covariance of a V-term vocabulary is V x V (200 MB at V = 5,000) and would h
 be built and decomposed in one place. Instead, each pass multiplies the covariance by a
 V x l block (l = components + oversampling) inside the executors: every task projects
 its documents onto the block and adds x * (x . block) into a partial V x l product, and
-Spark sums the partials. The driver only orthonormalises V x l blocks and decomposes an
+a second set of tasks adds up the partials, each for its own terms. The driver only orthonormalises V x l blocks and decomposes an
 l x l matrix (Halko, Martinsson and Tropp, 2011).
 
 Projection, like MLlib's PCA model, is x -> P^T x without centring.
@@ -21,6 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Rows of a partial matrix that are sent at once, and tasks that add up partial matrices.
+_MERGE_ROWS = 1000
+_MERGE_TASKS = 64
+
+
 @dataclass
 class PcaModel:
     """Components as a V x k matrix (columns ordered by falling explained variance)."""
@@ -54,20 +59,27 @@ def _gram_times(docs: DataFrame, block: np.ndarray) -> np.ndarray:
                 acc[idx] += np.outer(val, s)
                 touched[idx] = True
         rows = np.nonzero(touched)[0]
-        if len(rows):
-            yield pd.DataFrame(
-                {
-                    "pos": np.repeat(rows, q.shape[1]).astype(np.int32),
-                    "j": np.tile(np.arange(q.shape[1]), len(rows)).astype(np.int32),
-                    "v": acc[rows].ravel(),
-                }
-            )
-
-    sums = docs.mapInPandas(partial, "pos int, j int, v double").groupBy("pos", "j").agg(F.sum("v").alias("v"))
-    table = sums.toArrow().to_pandas()
+        for at in range(0, len(rows), _MERGE_ROWS):
+            some = rows[at : at + _MERGE_ROWS]
+            yield pd.DataFrame({"pos": some.astype(np.int32), "v": list(acc[some])})
+
+    def merge(batches):
+        total: dict[int, np.ndarray] = {}
+        for pdf in batches:
+            for pos, v in zip(pdf["pos"], pdf["v"]):
+                total[pos] = total[pos] + v if pos in total else v
+        if total:
+            yield pd.DataFrame({"pos": np.array(list(total), dtype=np.int32), "v": list(total.values())})
+
+    # One partial matrix for each core, however many partitions the documents have. Each merging task
+    # adds up the rows of its own terms.
+    cores = spark.sparkContext.defaultParallelism
+    partials = docs.coalesce(cores).mapInPandas(partial, "pos int, v array<double>")
+    table = partials.repartition(min(cores, _MERGE_TASKS), "pos").mapInPandas(merge, "pos int, v array<double>").toArrow()
     shared.unpersist()
     out = np.zeros((dim, width))
-    out[table["pos"].to_numpy(), table["j"].to_numpy()] = table["v"].to_numpy()
+    if table.num_rows:
+        out[table["pos"].to_numpy()] = table["v"].combine_chunks().flatten().to_numpy().reshape(-1, width)
     return out
 
 

@@ -22,7 +22,6 @@ from tessera.operators.scalars import attach_one
 from tessera.operators.classifiers import (
     assemble,
     fit_boosted_trees,
-    fit_decision_tree,
     fit_gaussian_nb,
     fit_linear_svm,
     fit_logistic,
@@ -41,6 +40,7 @@ from tessera.operators.features import (
     sentinel_to_null,
     typed_numeric,
 )
+from tessera.operators.full_tree import fit_full_tree
 from tessera.operators.knn import approximate_knn_candidates, knn_candidates, knn_vote
 from tessera.operators.metrics import classification_rates, confusion_counts, precision_recall
 from tessera.operators.profile import correlation_matrix, describe_numeric, kernel_density, missing_profile, range_histograms
@@ -291,7 +291,7 @@ def _model_predictions(name: str, p: Prepared, spark: SparkSession, knn_k: int |
     if name == "gaussian_nb":
         return predictions(fit_gaussian_nb(train, "features"), test, "app_id")
     if name == "decision_tree":
-        return predictions(fit_decision_tree(train, "features"), test, "app_id")
+        return predictions(fit_full_tree(train, "features"), test, "app_id")
     if name == "random_forest":
         return predictions(forest, test, "app_id")
     if name == "rbf_svm":
@@ -368,7 +368,7 @@ def _best_k(p: Prepared) -> int:
 
 
 def credit_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entropy tree without depth limit, holdout metrics."""
+    """Entropy tree grown until its leaves are pure or can't be split, holdout metrics."""
     return _rates(_model_predictions("decision_tree", prepare(spark, data_dir), spark))
 
 
