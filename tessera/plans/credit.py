@@ -46,6 +46,7 @@ from tessera.operators.metrics import classification_rates, confusion_counts, pr
 from tessera.operators.profile import correlation_matrix, describe_numeric, kernel_density, missing_profile, range_histograms
 from tessera.operators.sampling import random_split, stratified_split
 from tessera.session import cut_lineage, scratch_path, table_path
+from tessera.sources.keyed_table import KeyedTable
 from tessera.sources.sinks import write_text
 from tessera.sources.credit import APPLICATION_FIELDS, CODE_COLUMNS, NUMERIC_COLUMNS, read_submission_table
 
@@ -94,9 +95,20 @@ def applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_applications(latest_applications(spark, data_dir))
 
 
-def credit_upsert_apps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The submissions merged into a table keyed by app_id, a later receive time winning."""
-    return latest_applications(spark, data_dir)
+def credit_upsert_apps(
+    spark: SparkSession, data_dir: str, later_from: str = "2026-03-01T00:00:00Z", table_folder: str | None = None
+) -> DataFrame:
+    """The submissions merged into a stored table keyed by app_id, a later receive time winning.
+
+    Submissions received before ``later_from`` are merged first and all others as a second batch. The table
+    lies in ``table_folder``, where earlier batches stay merged, or in a fresh folder under the checkpoint folder.
+    """
+    table = KeyedTable(spark, table_folder or scratch_path(spark, "applications"), "app_id", "received_at")
+    rows = submissions(spark, data_dir)
+    is_later = F.coalesce(F.col("received_at") >= F.lit(later_from).cast("timestamp"), F.lit(False))
+    for batch in (rows.where(~is_later), rows.where(is_later)):
+        table.apply(batch)
+    return table.read()
 
 
 def credit_clean_apps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sql_checks import check_against_sql, duck
 from tessera.operators.features import upsert
 from tessera.plans import credit as C
+from tessera.sources.keyed_table import KeyedTable
 
 CASES = [
     ("credit_upsert_apps", C.credit_upsert_apps, C.UPSERT_APPS_SQL),
@@ -52,6 +53,20 @@ def test_upsert_is_idempotent_and_order_free(spark, sf01):
     assert again.exceptAll(once).count() == 0 and once.count() == again.count()
 
 
+def test_stored_applications_survive_repeated_and_failed_batches(spark, sf001, tmp_path):
+    folder = str(tmp_path / "applications")
+    once = C.credit_upsert_apps(spark, sf001, table_folder=folder)
+    table = KeyedTable(spark, folder, "app_id", "received_at")
+    table.apply(C.submissions(spark, sf001).where(F.col("received_at") < F.lit("2026-02-15").cast("timestamp")))
+    (tmp_path / "applications" / "version-4").mkdir()  # as a write that was cut off leaves it
+    assert table.read().exceptAll(once).count() == 0 and table.read().count() == once.count()
+    newer = once.orderBy("app_id").limit(1).withColumns({"received_at": F.lit("2099-01-01").cast("timestamp"), "age": F.lit("99")})
+    table.apply(newer)
+    assert (tmp_path / "applications" / "version-5").exists()
+    changed = table.read().exceptAll(once).collect()
+    assert [r["age"] for r in changed] == ["99"] and table.read().count() == once.count()
+
+
 def _test_count(spark, data_dir):
     return C.credit_stratified_split(spark, data_dir).where("split = 'test'").count()
 
