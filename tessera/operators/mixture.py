@@ -4,7 +4,7 @@ posteriors and a Gibbs sampler that gives each document one cluster.
 Model state is k cluster weights and a k x V table of word log-probabilities, both
 bounded by the number of clusters and the vocabulary size. Documents never leave the
 executors: every sampling round is one Spark job that scores and samples documents in
-their partitions and returns only summed counts (at most k x V rows).
+their partitions and returns only summed counts (k arrays of V numbers).
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ from tessera.session import bounded_rows, cut_lineage
 
 # Smallest probability kept before taking logs: Dirichlet draws with small priors underflow.
 PROBABILITY_FLOOR = 1e-300
+# Documents of a partition, where there are more of them than cores.
+PARTITION_DOCS = 100_000
+ROUND_SCHEMA = "cluster int, counts binary, log_likelihood double"
 
 
 def cluster_sizes(assignments: DataFrame, clusters: DataFrame, alpha: float = 0.1) -> DataFrame:
@@ -135,6 +138,8 @@ def fit_document_mixture(
             F.coalesce(F.col("w.pos"), F.array().cast("array<int>")).alias("pos"),
             F.coalesce(F.col("w.count"), F.array().cast("array<long>")).alias("cnt"),
         )
+        # Every task of a round reads the whole model, so there are no more tasks than cores need.
+        .repartition(max(spark.sparkContext.defaultParallelism, docs.count() // PARTITION_DOCS))
         .persist()
     )
     history = []
@@ -143,18 +148,15 @@ def fit_document_mixture(
         for r in range(1, rounds + 1):
             state = spark.sparkContext.broadcast((_safe_log(pi), log_mu))
             draws = per_doc.withColumn("u", keyed_uniform("doc", f"{seed}:{r}"))
-            emitted = draws.mapInArrow(_round_counts(state), "cluster int, pos int, n long, log_likelihood double")
-            sums = [F.sum(c).alias(c) for c in ("n", "log_likelihood")]
-            totals = emitted.groupBy("cluster", "pos").agg(*sums).toArrow().to_pandas()
+            emitted = draws.mapInArrow(_round_counts(state), ROUND_SCHEMA)
+            totals = {row["cluster"]: row for row in emitted.groupBy("cluster").applyInArrow(_add_counts, ROUND_SCHEMA).collect()}
             state.unpersist()
-            whole, totals = totals[totals["cluster"] < 0], totals[totals["cluster"] >= 0]
-            sizes = np.zeros(k)
-            words = np.zeros((k, vocab_size))
-            docs_rows = totals[totals["pos"] < 0]
-            sizes[docs_rows["cluster"].to_numpy()] = docs_rows["n"].to_numpy()
-            word_rows = totals[totals["pos"] >= 0]
-            np.add.at(words, (word_rows["cluster"].to_numpy(), word_rows["pos"].to_numpy()), word_rows["n"].to_numpy())
-            history.append((r, float(whole["log_likelihood"].sum()), sizes.astype(int).tolist()))
+            # One row for each cluster: its documents, then the occurrences of each word in them.
+            counted = np.zeros((k, vocab_size + 1), np.int64)
+            for cluster, row in totals.items():
+                counted[cluster] = np.frombuffer(row["counts"], np.int64)
+            sizes, words = counted[:, 0].astype(float), counted[:, 1:]
+            history.append((r, float(sum(row["log_likelihood"] for row in totals.values())), counted[:, 0].tolist()))
             pi = rng.dirichlet(alpha + sizes)
             log_mu = _safe_log(np.vstack([rng.dirichlet(beta + words[j]) for j in range(k)]))
         state = spark.sparkContext.broadcast((_safe_log(pi), log_mu))
@@ -192,7 +194,10 @@ def _draws(batches: Iterator[pa.RecordBatch], log_pi: np.ndarray, log_mu: np.nda
 
 
 def _round_counts(state):
-    """Documents and words of each drawn cluster, and in a row of cluster -1 the log-likelihood."""
+    """For each cluster the counts of its drawn documents and of their words, as bytes of 64-bit integers.
+
+    The log-likelihood of all documents stands in the row of cluster 0.
+    """
 
     def run(batches):
         log_pi, log_mu = state.value
@@ -203,14 +208,20 @@ def _round_counts(state):
             totals += np.bincount(drawn * width, minlength=len(totals))
             totals += np.bincount(drawn[owner] * width + 1 + pos, cnt, len(totals))
             likelihood += part
-        used = np.flatnonzero(totals)
-        columns = [np.r_[-1, used // width], np.r_[-1, used % width - 1], np.r_[0, totals[used]]]
-        arrays = [pa.array(c.astype(t)) for c, t in zip(columns, ("int32", "int32", "int64"))]
-        yield pa.RecordBatch.from_arrays([*arrays, pa.array(np.r_[likelihood, np.zeros(len(used))])], ["cluster", "pos", "n", "log_likelihood"])
+        counts = totals.astype(np.int64).reshape(len(log_pi), width)
+        columns = [pa.array(range(len(counts)), pa.int32()), pa.array([row.tobytes() for row in counts], pa.binary())]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array([likelihood] + [0.0] * (len(counts) - 1))], ["cluster", "counts", "log_likelihood"])
 
     return run
 
 
+def _add_counts(rows: pa.Table) -> pa.Table:
+    """The sum of all rows of one cluster."""
+    counts = sum(np.frombuffer(part, np.int64) for part in rows["counts"].to_pylist())
+    likelihood = float(rows["log_likelihood"].to_numpy().sum())
+    return pa.table({"cluster": rows["cluster"][:1], "counts": pa.array([counts.tobytes()], pa.binary()), "log_likelihood": [likelihood]})
+
+
 def _assign(state):
     def run(batches):
         for rows, drawn, *_ in _draws(batches, *state.value):

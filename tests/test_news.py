@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sql_checks import check_against_sql
-from tessera.operators.mixture import fit_document_mixture, mixture_posteriors, word_distributions
+from tessera.operators.mixture import _round_counts, fit_document_mixture, mixture_posteriors, word_distributions
 from tessera.plans import news as N
 
 CASES = [
@@ -83,6 +85,15 @@ def test_log_likelihood_of_the_first_round_and_sizes_of_all(spark):
     assert [(r, len(sizes), sum(sizes)) for r, _, sizes in model.history] == [(r, 3, 50) for r in range(1, 5)]
 
 
+def test_a_round_returns_one_row_for_each_cluster_from_a_task():
+    docs = pa.RecordBatch.from_pydict({"pos": [[0, 4], [], [2]], "cnt": [[3, 1], [], [2]], "u": [0.1, 0.5, 0.9]})
+    state = SimpleNamespace(value=(np.log([0.5, 0.5]), np.full((2, 5), np.log(0.2))))
+    (out,) = _round_counts(state)(iter([docs, docs]))
+    assert out.column("cluster").to_pylist() == [0, 1]
+    counts = sum(np.frombuffer(row, np.int64) for row in out.column("counts").to_pylist())
+    assert counts.tolist() == [6, 6, 0, 4, 0, 2]
+
+
 def test_topics_and_saved_clusters(spark, odd, tmp_path):
     path = str(tmp_path / "topics")
     rows = N.news_mixture_topics(spark, odd, k=4, rounds=3, output_path=path).collect()
