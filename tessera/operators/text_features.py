@@ -79,9 +79,16 @@ def sorted_positions(docs: DataFrame, keys: Sequence[str], vocab: DataFrame, tok
     return occ.groupBy(*keys).agg(F.sort_array(F.collect_list("pos")).alias("positions"))
 
 
-def densify(postings_map: Column, size: int) -> Column:
-    """A zero-filled array of ``size`` values from a ``pos -> value`` map."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(size - 1)),
-        lambda i: F.coalesce(F.try_element_at(postings_map, i), F.lit(0.0)),
-    )
+def dense_line(entries: Column, size: int) -> Column:
+    """``size`` comma-separated values: ``entries`` are (pos, value) in order of pos, all other values 0.0.
+
+    Gaps between entries are filled as a whole, so the work grows with the entries and the text.
+    """
+
+    def with_gap(entry: Column, i: Column) -> Column:
+        before = F.coalesce(F.get(entries, i - 1)["pos"], F.lit(-1))
+        return F.concat(F.repeat(F.lit(",0.0"), entry["pos"] - before - 1), F.lit(","), entry["value"].cast("string"))
+
+    last = F.coalesce(F.get(entries, F.size(entries) - 1)["pos"], F.lit(-1))
+    line = F.concat(F.array_join(F.transform(entries, with_gap), ""), F.repeat(F.lit(",0.0"), F.lit(size - 1) - last))
+    return F.substr(line, F.lit(2))

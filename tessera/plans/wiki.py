@@ -28,7 +28,7 @@ from tessera.operators.search import (
 from tessera.operators.search_index import SavedIndex, save_search_index
 from tessera.operators.text_features import (
     build_vocabulary,
-    densify,
+    dense_line,
     document_frequency,
     sorted_positions,
     term_frequency,
@@ -265,13 +265,11 @@ def wiki_export_vectors(spark: SparkSession, data_dir: str, output_path: str | N
     """
     idx = wiki_index(spark, data_dir)
     width = idx.vocab.count()
-    maps = idx.tfidf.groupBy("row_key").agg(F.map_from_entries(F.collect_list(F.struct("pos", "tfidf"))).alias("m"))
-    docs = idx.docs.select("row_key", "doc_id").join(maps, "row_key", "left")
-    dense = densify(F.coalesce(F.col("m"), F.create_map().cast("map<int,double>")), int(width)) if width else F.array()
-    lines = docs.select(
-        "doc_id",
-        F.concat_ws(",", F.col("doc_id"), F.array_join(F.transform(dense, lambda v: v.cast("string")), ",")).alias("line"),
-    )
+    entry = F.struct("pos", F.col("tfidf").alias("value"))
+    weights = idx.tfidf.groupBy("row_key").agg(F.array_sort(F.collect_list(entry)).alias("entries"))
+    docs = idx.docs.select("row_key", "doc_id").join(weights, "row_key", "left")
+    entries = F.coalesce(F.col("entries"), F.array().cast("array<struct<pos:int,value:double>>"))
+    lines = docs.select("doc_id", F.concat_ws(",", "doc_id", dense_line(entries, int(width))).alias("line"))
     if output_path is not None:
         lines.select(F.col("line").alias("value")).write.mode("error").text(output_path)
     return lines

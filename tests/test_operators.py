@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import time
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tessera.functions import vectors as V
 from tessera.operators.aggregate import merge_count_maps, sum_vectors
@@ -12,6 +14,7 @@ from tessera.operators.metrics import confusion_counts, precision_recall
 from tessera.operators.mixture import validate_mixture
 from tessera.operators.ranking import exact_quantiles, row_index
 from tessera.operators.sampling import bernoulli_sample, random_split, stratified_split
+from tessera.operators.text_features import dense_line
 
 
 def test_vector_functions(spark):
@@ -107,3 +110,15 @@ def test_ordered_codes_across_ranges(spark):
     for group in ("a", "b"):
         ordered = sorted((r for r in rows if r[0] == group), key=lambda r: (-r[2], r[1]))
         assert [codes[(group, r[1])] for r in ordered] == list(range(len(ordered)))
+
+
+def test_dense_line_costs_no_search_for_each_position(spark):
+    rows = [(0, []), (1, [(0, 0.5)]), (2, [(1, 2.0), (4, 1e-5)]), (3, [(3, -1.0)])]
+    docs = spark.createDataFrame(rows, "id int, entries array<struct<pos:int,value:double>>")
+    got = {r["id"]: r["line"] for r in docs.select("id", dense_line(F.col("entries"), 5).alias("line")).collect()}
+    assert got == {0: "0.0,0.0,0.0,0.0,0.0", 1: "0.5,0.0,0.0,0.0,0.0", 2: "0.0,2.0,0.0,0.0,1.0E-5", 3: "0.0,0.0,0.0,-1.0,0.0"}
+    # Made-up documents with 2,000 of 20,000 words each: a search for every position would take minutes.
+    wide = spark.range(400).select(F.transform(F.sequence(F.lit(0), F.lit(1999)), lambda w: F.struct((w * 10).cast("int").alias("pos"), F.lit(1.5).alias("value"))).alias("entries"))
+    start = time.monotonic()
+    assert wide.select(F.length(dense_line(F.col("entries"), 20_000)).alias("n")).agg(F.min("n"), F.max("n")).first() == (79_999, 79_999)
+    assert time.monotonic() - start < 20
