@@ -63,6 +63,11 @@ def test_share_of_compared_pairs_falls_with_more_rows(spark):
     assert many < few / 2 and many < 0.1
 
 
+def test_prepared_applications_lie_in_no_more_partitions_than_cores(spark, sf01):
+    prepared = credit.prepare(spark, sf01)
+    assert prepared.train.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+
+
 def _vectors(spark, rows):
     return spark.createDataFrame(rows, "app_id long, label double, x array<double>").withColumn("features", array_to_vector("x"))
 
