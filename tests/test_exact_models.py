@@ -63,6 +63,13 @@ def test_share_of_compared_pairs_falls_with_more_rows(spark):
     assert many < few / 2 and many < 0.1
 
 
+def test_approximate_search_reads_only_the_closest_cells(spark):
+    pivots = np.arange(0.0, 400.0, 10.0)[:, None]
+    row = spark.createDataFrame([(1, [103.0], 10, 3.0, None)], "test_key long, x array<double>, cell int, away double, bound double")
+    (asking,) = reachable_cells(row, pivots, {c: 5.0 for c in range(40)}, most=3).collect()
+    assert sorted(asking["cells"]) == [9, 11, 12]
+
+
 def test_prepared_applications_lie_in_no_more_partitions_than_cores(spark, sf01):
     prepared = credit.prepare(spark, sf01)
     assert prepared.train.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
