@@ -7,8 +7,10 @@ same seed can select different rows after a repartition. A keyed uniform is a ha
 
 from __future__ import annotations
 
+import hashlib
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,18 @@ def keyed_uniform(key, seed) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double") / F.lit(TWO_POW_32)
 
 
+def keyed_uniforms(keys: np.ndarray, seed) -> np.ndarray:
+    """The draws of ``keyed_uniform`` for an array of integer keys inside a task."""
+    start = hashlib.md5(f"{seed}:".encode(), usedforsecurity=False)
+
+    def draw(key: int) -> int:
+        text = start.copy()
+        text.update(b"%d" % key)
+        return int.from_bytes(text.digest()[:4])
+
+    return np.fromiter(map(draw, keys.tolist()), float, len(keys)) / TWO_POW_32
+
+
 def keyed_normal(key, seed, mean: float = 0.0, stddev: float = 1.0) -> Column:
     """Normal draw by Box-Muller from two keyed uniforms."""
     u1 = F.greatest(keyed_uniform(key, f"{seed}/a"), F.lit(1e-12))

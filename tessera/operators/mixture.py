@@ -9,7 +9,7 @@ their partitions and returns only summed counts (k arrays of V numbers).
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.random import keyed_uniform
+from tessera.functions.random import keyed_uniforms
 from tessera.operators.scalars import attach_one
 from tessera.session import bounded_rows, cut_lineage
 
@@ -26,7 +26,8 @@ from tessera.session import bounded_rows, cut_lineage
 PROBABILITY_FLOOR = 1e-300
 # Documents of a partition, where there are more of them than cores.
 PARTITION_DOCS = 100_000
-ROUND_SCHEMA = "cluster int, counts binary, log_likelihood double"
+# Words of a block of documents, where a single document has no more.
+BLOCK_WORDS = 1 << 20
 
 
 def cluster_sizes(assignments: DataFrame, clusters: DataFrame, alpha: float = 0.1) -> DataFrame:
@@ -140,35 +141,55 @@ def fit_document_mixture(
         )
         # Every task of a round reads the whole model, so there are no more tasks than cores need.
         .repartition(max(spark.sparkContext.defaultParallelism, docs.count() // PARTITION_DOCS))
+        .mapInArrow(_pack, "doc binary, ends binary, pos binary, cnt binary")
         .persist()
     )
+    # A round takes a fraction of a second, so it runs on plain rows: planning a query takes as long.
+    blocks, adders = per_doc.rdd, min(k, spark.sparkContext.defaultParallelism)
     history = []
     assign_schema = "doc long, cluster int"
     try:
         for r in range(1, rounds + 1):
             state = spark.sparkContext.broadcast((_safe_log(pi), log_mu))
-            draws = per_doc.withColumn("u", keyed_uniform("doc", f"{seed}:{r}"))
-            emitted = draws.mapInArrow(_round_counts(state), ROUND_SCHEMA)
-            totals = {row["cluster"]: row for row in emitted.groupBy("cluster").applyInArrow(_add_counts, ROUND_SCHEMA).collect()}
+            parts = blocks.mapPartitions(_round_parts(state, f"{seed}:{r}"))
+            totals = parts.partitionBy(adders, int).mapPartitions(_add_counts).collect()
             state.unpersist()
             # One row for each cluster: its documents, then the occurrences of each word in them.
             counted = np.zeros((k, vocab_size + 1), np.int64)
-            for cluster, row in totals.items():
-                counted[cluster] = np.frombuffer(row["counts"], np.int64)
+            for cluster, sums, _ in totals:
+                counted[cluster, : len(sums)] = sums
             sizes, words = counted[:, 0].astype(float), counted[:, 1:]
-            history.append((r, float(sum(row["log_likelihood"] for row in totals.values())), counted[:, 0].tolist()))
+            history.append((r, float(sum(part for *_, part in totals)), counted[:, 0].tolist()))
             pi = rng.dirichlet(alpha + sizes)
             log_mu = _safe_log(np.vstack([rng.dirichlet(beta + words[j]) for j in range(k)]))
         state = spark.sparkContext.broadcast((_safe_log(pi), log_mu))
-        final = per_doc.withColumn("u", keyed_uniform("doc", f"{seed}:final")).mapInArrow(
-            _assign(state), assign_schema
-        )
-        assignments = cut_lineage(final)
+        assignments = cut_lineage(per_doc.mapInArrow(_assign(state, f"{seed}:final"), assign_schema))
     finally:
         per_doc.unpersist()
     return MixtureModel(pi, log_mu, assignments, sizes, history)
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of documents as plain bytes, which every round reads without converting them."""
+    for batch in batches:
+        lengths = batch.column("pos").value_lengths().to_numpy()
+        block = np.cumsum(lengths, dtype=np.int64) // BLOCK_WORDS
+        starts = np.flatnonzero(np.diff(block, prepend=-1))
+        for start, end in zip(starts, np.r_[starts[1:], len(lengths)]):
+            rows = batch.slice(start, end - start)
+            ends = np.r_[0, np.cumsum(lengths[start:end])].astype(np.int32)
+            parts = [rows.column("doc").to_numpy(), ends, *(rows.column(c).flatten().to_numpy() for c in ("pos", "cnt"))]
+            yield pa.RecordBatch.from_arrays([pa.array([part.tobytes()], pa.binary()) for part in parts], ["doc", "ends", "pos", "cnt"])
+
+
+def _unpack(blocks: Iterable[Sequence[bytes]], seed: str) -> Iterator[pa.RecordBatch]:
+    """One row for each document of the blocks, with its draw ``u``."""
+    for block in blocks:
+        doc, ends, pos, cnt = (np.frombuffer(part, kind) for part, kind in zip(block, (np.int64, np.int32, np.int32, np.int64)))
+        words = [pa.ListArray.from_arrays(pa.array(ends), pa.array(part)) for part in (pos, cnt)]
+        yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(keyed_uniforms(doc, seed)), *words], ["doc", "u", "pos", "cnt"])
+
+
 # Documents whose scores are computed at a time.
 _SCORED = 4096
 
@@ -184,8 +205,14 @@ def _draws(batches: Iterator[pa.RecordBatch], log_pi: np.ndarray, log_mu: np.nda
         for start in range(0, batch.num_rows, _SCORED):
             rows = batch.slice(start, _SCORED)
             pos, cnt = (rows.column(c).flatten().to_numpy() for c in ("pos", "cnt"))
-            owner = np.repeat(np.arange(rows.num_rows), rows.column("pos").value_lengths().to_numpy())
-            scores = np.stack([p + np.bincount(owner, mu[pos] * cnt, rows.num_rows) for p, mu in zip(log_pi, log_mu)], 1)
+            lengths = rows.column("pos").value_lengths().to_numpy()
+            owner = np.repeat(np.arange(rows.num_rows), lengths)
+            scores = np.tile(log_pi, (rows.num_rows, 1))
+            if len(pos):
+                filled, at, times = np.flatnonzero(lengths), pos.astype(np.intp), cnt.astype(float)
+                first = (np.cumsum(lengths) - lengths)[filled]
+                for j, mu in enumerate(log_mu):
+                    scores[filled, j] += np.add.reduceat(mu.take(at) * times, first)
             highest = scores.max(1, keepdims=True)
             odds = np.cumsum(np.exp(scores - highest), 1)
             below = odds <= rows.column("u").to_numpy()[:, None] * odds[:, -1:]
@@ -215,16 +242,35 @@ def _round_counts(state):
     return run
 
 
-def _add_counts(rows: pa.Table) -> pa.Table:
-    """The sum of all rows of one cluster."""
-    counts = sum(np.frombuffer(part, np.int64) for part in rows["counts"].to_pylist())
-    likelihood = float(rows["log_likelihood"].to_numpy().sum())
-    return pa.table({"cluster": rows["cluster"][:1], "counts": pa.array([counts.tobytes()], pa.binary()), "log_likelihood": [likelihood]})
+def _round_parts(state, seed: str):
+    """For each cluster (slots, counts, log-likelihood) without zeros, as most words are missing from most clusters."""
+
+    def run(blocks):
+        for part in _round_counts(state)(_unpack(blocks, seed)):
+            for cluster, row, likelihood in zip(*(column.to_pylist() for column in part.columns)):
+                counts = np.frombuffer(row, np.int64)
+                slots = np.flatnonzero(counts).astype(np.int32)
+                yield cluster, (slots, counts[slots], likelihood)
+
+    return run
+
+
+def _add_counts(parts: Iterator[tuple]) -> Iterator[tuple]:
+    """The sums of each cluster, up to its last slot that isn't zero."""
+    totals: dict[int, tuple] = {}
+    for cluster, (slots, counts, likelihood) in parts:
+        total, before = totals.get(cluster, (np.zeros(0, np.int64), 0.0))
+        if len(slots) and slots[-1] >= len(total):
+            total = np.r_[total, np.zeros(slots[-1] + 1 - len(total), np.int64)]
+        total[slots] += counts
+        totals[cluster] = total, before + likelihood
+    return ((cluster, *total) for cluster, total in totals.items())
 
 
-def _assign(state):
+def _assign(state, seed: str):
     def run(batches):
-        for rows, drawn, *_ in _draws(batches, *state.value):
+        blocks = (block for batch in batches for block in zip(*(column.to_pylist() for column in batch.columns)))
+        for rows, drawn, *_ in _draws(_unpack(blocks, seed), *state.value):
             yield pa.RecordBatch.from_arrays([rows.column("doc"), pa.array(drawn.astype("int32"))], ["doc", "cluster"])
 
     return run

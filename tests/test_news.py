@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sql_checks import check_against_sql
-from tessera.operators.mixture import _round_counts, fit_document_mixture, mixture_posteriors, word_distributions
+from tessera.functions.random import keyed_uniform, keyed_uniforms
+from tessera.operators.mixture import _pack, _round_counts, _round_parts, fit_document_mixture, mixture_posteriors, word_distributions
 from tessera.plans import news as N
 
 CASES = [
@@ -94,6 +95,23 @@ def test_a_round_returns_one_row_for_each_cluster_from_a_task():
     assert counts.tolist() == [6, 6, 0, 4, 0, 2]
 
 
+def test_a_task_sends_only_words_that_occur():
+    docs = pa.RecordBatch.from_pydict({"doc": [5, -6, 7], "pos": pa.array([[0, 4], [], [2]], pa.list_(pa.int32())), "cnt": [[3, 1], [], [2]]})
+    (packed,) = _pack([docs])
+    blocks = list(zip(*(column.to_pylist() for column in packed.columns)))
+    state = SimpleNamespace(value=(np.log([0.5, 0.5]), np.full((2, 20_000), np.log(0.2))))
+    parts = dict(_round_parts(state, "1:1")(blocks))
+    assert sorted(parts) == [0, 1] and sum(len(slots) for slots, *_ in parts.values()) <= 5
+    found = sorted((int(slot), int(n)) for slots, counts, _ in parts.values() for slot, n in zip(slots, counts) if slot)
+    assert found == [(1, 3), (3, 2), (5, 1)] and sum(counts[slots == 0].sum() for slots, counts, _ in parts.values()) == 3
+
+
+def test_draws_in_tasks_equal_those_of_the_column(spark):
+    keys = [0, 7, -3, 2**62]
+    drawn = spark.createDataFrame([(k,) for k in keys], "k long").select("k", keyed_uniform("k", "9:1").alias("u")).collect()
+    assert [{r.k: r.u for r in drawn}[k] for k in keys] == keyed_uniforms(np.array(keys), "9:1").tolist()
+
+
 def test_topics_and_saved_clusters(spark, odd, tmp_path):
     path = str(tmp_path / "topics")
     rows = N.news_mixture_topics(spark, odd, k=4, rounds=3, output_path=path).collect()
