@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from tessera.operators.full_tree import fit_full_tree
+from tessera.operators.full_tree import TOP_DEPTH, fit_full_tree
 from tessera.operators.knn import _with_cells, choose_pivots, knn_candidates, reachable_cells
 from tessera.operators.pca import fit_pca
 from tessera.plans import credit
@@ -96,6 +96,15 @@ def test_tree_splits_where_no_single_split_gains(spark):
     assert fit_full_tree(data).transform(data).where("label <> prediction").count() == 0
 
 
+def test_deep_levels_are_not_fitted_on_all_rows(spark):
+    rng = np.random.default_rng(4)
+    # Made-up labels without any pattern need a deep tree.
+    data = _vectors(spark, [(i, float(rng.integers(0, 2)), [float(i), float(rng.normal())]) for i in range(3000)])
+    tree = fit_full_tree(data)
+    assert tree.top.depth <= TOP_DEPTH and tree.branches.count() > 0
+    assert tree.transform(data).where("label = prediction").count() == 3000
+
+
 def test_every_leaf_of_the_approval_tree_is_finished(spark, sf01):
     train = credit.prepare(spark, sf01).train
     out = fit_full_tree(train).transform(train)
