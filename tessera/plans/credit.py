@@ -424,13 +424,20 @@ def _forest_grid(p: Prepared, trees=range(1, 11), depths=range(1, 6), seed: int
     Of equally accurate settings the one with fewer trees, then less depth, is best.
     """
 
+    # Every fit reads the rows several times, but only these two of their many columns.
+    train, test = (rows.select("label", "features").persist() for rows in (p.train, p.test))
+
     def fit(setting):
-        model = fit_random_forest(p.train, *setting, "features", seed)
+        model = fit_random_forest(train, *setting, "features", seed)
         hit = (F.col("prediction") == F.col("label")).cast("double")
-        return setting, float(model.transform(p.test).agg(F.avg(hit)).first()[0] or 0.0), model
+        return setting, float(model.transform(test).agg(F.avg(hit)).first()[0] or 0.0), model
 
-    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
-        fitted = list(pool.map(fit, [(t, d) for d in depths for t in trees]))
+    try:
+        with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+            fitted = list(pool.map(fit, [(t, d) for d in depths for t in trees]))
+    finally:
+        train.unpersist()
+        test.unpersist()
     best, _, model = min(fitted, key=lambda f: (-f[1], f[0]))
     return ForestGrid([(*setting, accuracy) for setting, accuracy, _ in fitted], best, model)
 

@@ -96,6 +96,14 @@ def test_tree_splits_where_no_single_split_gains(spark):
     assert fit_full_tree(data).transform(data).where("label <> prediction").count() == 0
 
 
+def test_forests_read_only_labels_and_features(spark, monkeypatch):
+    rows = _vectors(spark, [(i, float(i % 2), [float(i % 2), float(i)]) for i in range(40)])
+    seen, fit = [], credit.fit_random_forest
+    monkeypatch.setattr(credit, "fit_random_forest", lambda train, *rest: seen.append(train.columns) or fit(train, *rest))
+    grid = credit._forest_grid(credit.Prepared(rows, rows, ["a", "b"]), (1, 2), (1,))
+    assert seen == [["label", "features"]] * 2 and len(grid.rows) == 2
+
+
 def test_deep_levels_are_not_fitted_on_all_rows(spark):
     rng = np.random.default_rng(4)
     # Made-up labels without any pattern need a deep tree.
