@@ -13,8 +13,8 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +28,8 @@ PROBABILITY_FLOOR = 1e-300
 PARTITION_DOCS = 100_000
 # Words of a block of documents, where a single document has no more.
 BLOCK_WORDS = 1 << 20
+# Tasks whose counts are added up without a shuffle, which takes as long as a round's own work.
+DIRECT_TASKS = 64
 
 
 def cluster_sizes(assignments: DataFrame, clusters: DataFrame, alpha: float = 0.1) -> DataFrame:
@@ -99,7 +101,8 @@ class MixtureModel:
 def word_distributions(model: MixtureModel, vocab: DataFrame) -> DataFrame:
     """``(cluster, word, prob)``: how likely each vocabulary word is in each cluster (k x V rows)."""
     k, size = model.log_mu.shape
-    grid = pd.DataFrame(
+    # An Arrow table is taken over by columns; rows of a pandas table would be converted one by one.
+    grid = pa.table(
         {"cluster": np.repeat(np.arange(k, dtype="int32"), size), "pos": np.tile(np.arange(size), k), "prob": np.exp(model.log_mu).ravel()}
     )
     return vocab.sparkSession.createDataFrame(grid).join(vocab.select("pos", "word"), "pos").select("cluster", "word", "prob")
@@ -131,7 +134,7 @@ def fit_document_mixture(
     rng = np.random.default_rng(seed)
     pi = rng.dirichlet(np.full(k, alpha))
     log_mu = _safe_log(rng.dirichlet(np.full(vocab_size, beta), size=k))
-    per_doc = (
+    packed = (
         docs.select("doc")
         .join(counts.groupBy("doc").agg(F.collect_list(F.struct("pos", "count")).alias("w")), "doc", "left")
         .select(
@@ -142,30 +145,34 @@ def fit_document_mixture(
         # Every task of a round reads the whole model, so there are no more tasks than cores need.
         .repartition(max(spark.sparkContext.defaultParallelism, docs.count() // PARTITION_DOCS))
         .mapInArrow(_pack, "doc binary, ends binary, pos binary, cnt binary")
-        .persist()
     )
-    # A round takes a fraction of a second, so it runs on plain rows: planning a query takes as long.
-    blocks, adders = per_doc.rdd, min(k, spark.sparkContext.defaultParallelism)
+    per_doc = cut_lineage(packed)
+    # A round takes a fraction of a second, so it runs on plain rows, which are kept in the form that
+    # tasks read: planning a query or converting the rows takes as long.
+    blocks = per_doc.rdd.map(tuple).persist(StorageLevel.MEMORY_AND_DISK)
+    adders = min(k, spark.sparkContext.defaultParallelism)
     history = []
     assign_schema = "doc long, cluster int"
     try:
         for r in range(1, rounds + 1):
             state = spark.sparkContext.broadcast((_safe_log(pi), log_mu))
             parts = blocks.mapPartitions(_round_parts(state, f"{seed}:{r}"))
-            totals = parts.partitionBy(adders, int).mapPartitions(_add_counts).collect()
+            if blocks.getNumPartitions() > DIRECT_TASKS:
+                parts = parts.partitionBy(adders, int).mapPartitions(_add_counts)
+            totals = parts.collect()
             state.unpersist()
             # One row for each cluster: its documents, then the occurrences of each word in them.
             counted = np.zeros((k, vocab_size + 1), np.int64)
-            for cluster, sums, _ in totals:
-                counted[cluster, : len(sums)] = sums
+            for cluster, (slots, sums, _) in totals:
+                counted[cluster, slots] += sums
             sizes, words = counted[:, 0].astype(float), counted[:, 1:]
-            history.append((r, float(sum(part for *_, part in totals)), counted[:, 0].tolist()))
+            history.append((r, float(sum(part for _, (*_, part) in totals)), counted[:, 0].tolist()))
             pi = rng.dirichlet(alpha + sizes)
             log_mu = _safe_log(np.vstack([rng.dirichlet(beta + words[j]) for j in range(k)]))
         state = spark.sparkContext.broadcast((_safe_log(pi), log_mu))
         assignments = cut_lineage(per_doc.mapInArrow(_assign(state, f"{seed}:final"), assign_schema))
     finally:
-        per_doc.unpersist()
+        blocks.unpersist()
     return MixtureModel(pi, log_mu, assignments, sizes, history)
 
 
@@ -190,8 +197,8 @@ def _unpack(blocks: Iterable[Sequence[bytes]], seed: str) -> Iterator[pa.RecordB
         yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(keyed_uniforms(doc, seed)), *words], ["doc", "u", "pos", "cnt"])
 
 
-# Documents whose scores are computed at a time.
-_SCORED = 4096
+# Documents whose scores are computed at a time, and words whose scores fit into a core's cache.
+_SCORED, _CACHED = 4096, 4096
 
 
 def _draws(batches: Iterator[pa.RecordBatch], log_pi: np.ndarray, log_mu: np.ndarray) -> Iterator[tuple]:
@@ -199,8 +206,9 @@ def _draws(batches: Iterator[pa.RecordBatch], log_pi: np.ndarray, log_mu: np.nda
 
     Yields the rows, their clusters, the words of all rows with their counts and owners, and the
     log-likelihood of the rows. The scores are a sparse product: the word counts of the documents
-    times the log-probabilities of the words, one cluster after the other.
+    times the log-probabilities of the words, a few documents after the other.
     """
+    by_word = np.ascontiguousarray(log_mu.T)
     for batch in batches:
         for start in range(0, batch.num_rows, _SCORED):
             rows = batch.slice(start, _SCORED)
@@ -211,8 +219,10 @@ def _draws(batches: Iterator[pa.RecordBatch], log_pi: np.ndarray, log_mu: np.nda
             if len(pos):
                 filled, at, times = np.flatnonzero(lengths), pos.astype(np.intp), cnt.astype(float)
                 first = (np.cumsum(lengths) - lengths)[filled]
-                for j, mu in enumerate(log_mu):
-                    scores[filled, j] += np.add.reduceat(mu.take(at) * times, first)
+                starts = np.flatnonzero(np.diff(first // _CACHED, prepend=-1))
+                for a, b in zip(starts, np.r_[starts[1:], len(first)]):
+                    words = slice(first[a], first[b] if b < len(first) else len(at))
+                    scores[filled[a:b]] += np.add.reduceat(by_word.take(at[words], 0) * times[words, None], first[a:b] - first[a])
             highest = scores.max(1, keepdims=True)
             odds = np.cumsum(np.exp(scores - highest), 1)
             below = odds <= rows.column("u").to_numpy()[:, None] * odds[:, -1:]
@@ -230,12 +240,12 @@ def _round_counts(state):
         log_pi, log_mu = state.value
         # One slot for each cluster and word; the first slot of a cluster counts its documents.
         width = log_mu.shape[1] + 1
-        totals, likelihood = np.zeros(len(log_pi) * width), 0.0
+        totals, likelihood = np.zeros((len(log_pi), width)), 0.0
         for _, drawn, pos, cnt, owner, part in _draws(batches, log_pi, log_mu):
-            totals += np.bincount(drawn * width, minlength=len(totals))
-            totals += np.bincount(drawn[owner] * width + 1 + pos, cnt, len(totals))
+            totals[:, 0] += np.bincount(drawn, minlength=len(log_pi))
+            totals += np.bincount(drawn[owner] * width + 1 + pos, cnt, totals.size).reshape(totals.shape)
             likelihood += part
-        counts = totals.astype(np.int64).reshape(len(log_pi), width)
+        counts = totals.astype(np.int64)
         columns = [pa.array(range(len(counts)), pa.int32()), pa.array([row.tobytes() for row in counts], pa.binary())]
         yield pa.RecordBatch.from_arrays([*columns, pa.array([likelihood] + [0.0] * (len(counts) - 1))], ["cluster", "counts", "log_likelihood"])
 
@@ -256,7 +266,7 @@ def _round_parts(state, seed: str):
 
 
 def _add_counts(parts: Iterator[tuple]) -> Iterator[tuple]:
-    """The sums of each cluster, up to its last slot that isn't zero."""
+    """The sums of each cluster, in the form of its parts."""
     totals: dict[int, tuple] = {}
     for cluster, (slots, counts, likelihood) in parts:
         total, before = totals.get(cluster, (np.zeros(0, np.int64), 0.0))
@@ -264,7 +274,9 @@ def _add_counts(parts: Iterator[tuple]) -> Iterator[tuple]:
             total = np.r_[total, np.zeros(slots[-1] + 1 - len(total), np.int64)]
         total[slots] += counts
         totals[cluster] = total, before + likelihood
-    return ((cluster, *total) for cluster, total in totals.items())
+    for cluster, (total, likelihood) in totals.items():
+        slots = np.flatnonzero(total).astype(np.int32)
+        yield cluster, (slots, total[slots], likelihood)
 
 
 def _assign(state, seed: str):

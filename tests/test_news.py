@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 from types import SimpleNamespace
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sql_checks import check_against_sql
 from tessera.functions.random import keyed_uniform, keyed_uniforms
+from tessera.operators import mixture
 from tessera.operators.mixture import _pack, _round_counts, _round_parts, fit_document_mixture, mixture_posteriors, word_distributions
 from tessera.plans import news as N
 
@@ -106,6 +108,37 @@ def test_a_task_sends_only_words_that_occur():
     assert found == [(1, 3), (3, 2), (5, 1)] and sum(counts[slots == 0].sum() for slots, counts, _ in parts.values()) == 3
 
 
+def test_rounds_run_in_one_stage_and_add_up_alike_with_many_tasks(spark, monkeypatch):
+    draw = np.random.default_rng(2)
+    words = [(d, int(w), int(draw.integers(1, 4))) for d in range(60) for w in draw.choice(30, draw.integers(0, 9), replace=False)]
+    counts = spark.createDataFrame(words, "doc long, pos int, count long")
+    docs = spark.range(60).select(F.col("id").alias("doc"))
+    tracker, found = spark.sparkContext.statusTracker(), []
+    for name, most in (("direct", 64), ("shuffled", 0)):
+        monkeypatch.setattr(mixture, "DIRECT_TASKS", most)
+        stages = []
+        for rounds in (1, 6):
+            spark.sparkContext.setJobGroup(f"{name}-{rounds}", "a fit")
+            model = fit_document_mixture(counts, docs, 30, k=3, rounds=rounds, seed=4)
+            stages.append(sum(len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(f"{name}-{rounds}")))
+        found.append((stages[1] - stages[0], model))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    (stages, direct), (_, shuffled) = found
+    assert stages == 5
+    assert [sizes for *_, sizes in direct.history] == [sizes for *_, sizes in shuffled.history]
+    assert np.allclose([v for _, v, _ in direct.history], [v for _, v, _ in shuffled.history])
+    assert np.array_equal(direct.log_mu, shuffled.log_mu)
+
+
+def test_word_distributions_of_a_large_vocabulary_take_seconds(spark):
+    model = SimpleNamespace(log_mu=np.log(np.full((40, 20_000), 1 / 20_000)))
+    vocab = spark.range(20_000).selectExpr("cast(id as int) pos", "concat('word', id) word")
+    start = time.monotonic()
+    words = word_distributions(model, vocab)
+    assert time.monotonic() - start < 8
+    assert words.count() == 800_000 and words.dtypes == [("cluster", "int"), ("word", "string"), ("prob", "double")]
+
+
 def test_draws_in_tasks_equal_those_of_the_column(spark):
     keys = [0, 7, -3, 2**62]
     drawn = spark.createDataFrame([(k,) for k in keys], "k long").select("k", keyed_uniform("k", "9:1").alias("u")).collect()
