@@ -59,6 +59,16 @@ class DropoutCodec:
         self.bytes_of = [words[i].encode() if i in words else b"" for i in ids]
         for byte, i in self.byte_ids.items():
             self.bytes_of[i] = bytes([byte])
+        # Short parts are merged as numbers, the places of their pieces in the order: ``joined[a][b]``
+        # is the piece made of a and b.
+        self.joined: list[dict[int, int]] = [{} for _ in self.order]
+        self.coded = [b""] * len(self.order)
+        for word, rank in self.order.items():
+            self.coded[rank] = self._ids(word)
+            for cut in range(1, len(word)):
+                left, right = self.order.get(word[:cut]), self.order.get(word[cut:])
+                if left is not None and right is not None:
+                    self.joined[left][right] = rank
         self.dropout, self.seed = dropout, seed
         # Piece ids by part and skipped merges, with the number of merges after the last skipped
         # one. They hold for any text: only which merges are skipped depends on it.
@@ -86,8 +96,6 @@ class DropoutCodec:
         ``skips`` tells how many merges to make before each skipped one; what is left of the last
         number is returned for the next part.
         """
-        if len(part) <= REMEMBERED_CHARS:
-            return self._segment_short(part, skips)
         until = next(skips)
         symbols: list[str | None] = list(part)
         n, order = len(symbols), self.order
@@ -122,11 +130,22 @@ class DropoutCodec:
                     heappush(agenda, (rank, h, length + len(symbols[h])))
         return [s for s in symbols if s is not None], until
 
-    def _segment_short(self, part: str, skips: Iterator[int]) -> tuple[list[str], int]:
-        """The same for a short part, where looking through all pairs is faster than an agenda."""
-        rank_of, none, until = self.order.get, len(self.order), next(skips)
-        symbols = list(part)
-        ranks = [rank_of(a + b, none) for a, b in zip(part, part[1:])]
+    def _ids(self, piece: str) -> bytes:
+        known = self.ids.get(piece)
+        return array("i", [known] if known is not None else [self.byte_ids[b] for b in piece.encode()]).tobytes()
+
+    def _part_ids(self, part: str, skips: Iterator[int]) -> tuple[bytes, int]:
+        """Piece ids of a part, and what is left of the last number of ``skips``.
+
+        In a short part, looking through all pairs is faster than an agenda. Characters that are no
+        pieces have no numbers.
+        """
+        symbols = list(map(self.order.get, part))
+        if len(part) > REMEMBERED_CHARS or None in symbols:
+            pieces, until = self.segment(part, skips)
+            return b"".join(map(self._ids, pieces)), until
+        joined, none, until = self.joined, len(self.joined), next(skips)
+        ranks = [joined[a].get(b, none) for a, b in zip(symbols, symbols[1:])]
         while ranks and (rank := min(ranks)) < none:
             i = ranks.index(rank)
             if not until:
@@ -134,21 +153,13 @@ class DropoutCodec:
                 ranks[i] = none
                 continue
             until -= 1
-            symbols[i] = joined = symbols[i] + symbols.pop(i + 1)
-            del ranks[i]
+            symbols[i] = rank
+            del symbols[i + 1], ranks[i]
             if i < len(ranks):
-                ranks[i] = rank_of(joined + symbols[i + 1], none)
+                ranks[i] = joined[rank].get(symbols[i + 1], none)
             if i:
-                ranks[i - 1] = rank_of(symbols[i - 1] + joined, none)
-        return symbols, until
-
-    def _part_ids(self, part: str, skips: Iterator[int]) -> tuple[bytes, int]:
-        pieces, until = self.segment(part, skips)
-        ids = []
-        for piece in pieces:
-            known = self.ids.get(piece)
-            ids += [known] if known is not None else [self.byte_ids[b] for b in piece.encode()]
-        return array("i", ids).tobytes(), until
+                ranks[i - 1] = joined[symbols[i - 1]].get(rank, none)
+        return b"".join(map(self.coded.__getitem__, symbols)), until
 
     def _remember(self, key: str | tuple) -> tuple[bytes, int]:
         """Adds a part, or ``(key, merges before the next skipped one)``, to the known ones."""

@@ -76,6 +76,14 @@ def test_dropout_varies_every_word_by_text_and_place(monkeypatch):
     assert [codec.encode(t).tolist() for t in texts] == encoded
 
 
+def test_short_words_are_merged_as_numbers(monkeypatch):
+    codec, text = DropoutCodec(PIECES, 0.1, 1), prose(3, 400)
+    expected = DropoutCodec(PIECES, 0.1, 1).encode(text).tolist()
+    # Only characters are looked up as strings, not what they are merged to.
+    monkeypatch.setattr(codec, "order", {word: rank for word, rank in codec.order.items() if len(word) == 1})
+    assert codec.encode(text).tolist() == expected
+
+
 def test_share_of_skipped_merges():
     codec = DropoutCodec(PIECES, 0.1, 1)
     skips = codec._skips("text")
