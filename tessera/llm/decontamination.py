@@ -84,6 +84,21 @@ def _seeds(batches):
             yield pa.RecordBatch.from_arrays([keys, seeds, pa.array(np.full(len(seeds), length, np.int32))], ["key", "seed", "length"])
 
 
+def seed_hits(batches, masks: tuple[str, ...], bitmap: np.ndarray):
+    """Rows (doc_id, text_hash, seed) of the places in texts whose hash passes the filter.
+
+    One mask is hashed at a time, so memory does not grow with their number.
+    """
+    for batch in text_slices(batches, "text"):
+        words = hash_words(batch.column("text"), LETTERED)
+        for mask in masks:
+            at, hashes = _seed_hashes(words, (mask,))
+            hit = np.flatnonzero(in_filter(bitmap, hashes))
+            owner = pa.array(_owners(words, at[hit]))
+            columns = [batch.column("doc_id").take(owner), batch.column("text_hash").take(owner), pa.array(hashes[hit].view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "seed"])
+
+
 def aligned_overlap(text: np.ndarray, item: np.ndarray, shift: int, stretch: int) -> tuple[int, int, int]:
     """Best stretch of an item laid over a text at a shift: words that agree, text start, length."""
     begin, end = max(0, -shift), min(len(item), len(text) - shift)
@@ -111,17 +126,6 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     masks = tuple(mask for length in lengths for mask in masks_for(length)) or MASKS
     bitmap = docs.sparkSession.sparkContext.broadcast(bit_filter(seeds, "seed"))
 
-    def look_up(batches):
-        for batch in text_slices(batches, "text"):
-            words = hash_words(batch.column("text"), LETTERED)
-            at, hashes = _seed_hashes(words, masks)
-            hit = np.flatnonzero(in_filter(bitmap.value, hashes))
-            owner = pa.array(_owners(words, at[hit]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(owner), batch.column("text_hash").take(owner), pa.array(hashes[hit].view(np.int64))],
-                ["doc_id", "text_hash", "seed"],
-            )
-
     def verify(batches):
         for batch in text_slices(batches, "text"):
             texts, items = (hash_words(batch.column(c), LETTERED) for c in ("text", "item_text"))
@@ -144,7 +148,7 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*kept.columns, *extra], ["doc_id", "text_hash", "item_id", "first_word", "matched_words", "stretch"])
 
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.lower("text").alias("text")).where("text is not null")
-    hits = map_batches(texts, look_up, "doc_id long, text_hash long, seed long")
+    hits = map_batches(texts, lambda b: seed_hits(b, masks, bitmap.value), "doc_id long, text_hash long, seed long")
     pairs = stage_table(hits.join(seeds, "seed").select("doc_id", "text_hash", F.col("key").alias("item_id")).distinct(), "contaminated-pairs")
     same = texts["text_hash"].eqNullSafe(pairs["text_hash"]) & texts["doc_id"].eqNullSafe(pairs["doc_id"])
     suspects = texts.join(pairs, same).select(pairs["doc_id"], pairs["text_hash"], "item_id", "text")

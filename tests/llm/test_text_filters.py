@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from corpus_rows import ODD, prose, table
 
-from tessera.llm.decontamination import contaminated_passages, drop_contaminated
+from tessera.llm.decontamination import contaminated_passages, drop_contaminated, masks_for, seed_hits
 from tessera.llm.licenses import license_notices
 from tessera.llm.personal_data import personal_spans, redact, redact_documents
 from tessera.llm.quality_rules import keep_good_documents, rule_verdicts
@@ -124,3 +127,13 @@ def test_licence_names_and_edited_notices(spark):
     assert not any(v for k, v in found.items() if k not in (1, 2))
     words = license_notices(docs, ["doc_id"]).where("doc_id = 1").first()["n_words"]
     assert words == len(re.findall(r"\w+", "The MIT License; GNU general\npublic License. MIT-license"))
+
+
+def test_memory_of_the_seed_search_stays_small():
+    text = prose(1, 2000)
+    batch = pa.RecordBatch.from_pydict({"doc_id": [*range(400)], "text_hash": [*range(400)], "text": [text] * 400})
+    masks = tuple(mask for length in range(1, 14) for mask in masks_for(length))
+    tracemalloc.start()
+    assert sum(found.num_rows for found in seed_hits([batch], masks, np.zeros(1 << 23, np.uint8))) == 0
+    assert tracemalloc.get_traced_memory()[1] < 50 << 20
+    tracemalloc.stop()
